@@ -47,7 +47,7 @@ def div_round(num: Column, den: Column, scale: int = 2) -> Column:
     15.825 round to even instead of following the binary error of a double.
     """
     d = den.cast("decimal(28,2)")
-    return F.when(d != 0, F.bround(num.cast("decimal(28,2)") / d, scale).cast("double"))
+    return F.when(d != 0, F.bround(num.cast("decimal(30,6)") / d, scale).cast("double"))
 
 
 def pct_change(current: Column, previous: Column) -> Column:
