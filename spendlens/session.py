@@ -63,3 +63,27 @@ def tables_dir(spark: SparkSession) -> str:
 
 def table_path(spark: SparkSession, name: str) -> str:
     return os.path.join(tables_dir(spark), name)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (needed by the ``mapInPandas`` steps).
+
+    When executors cannot import ``spendlens`` already (installed or on their path), the package
+    is zipped once per application and added with ``addPyFile``, which distributes it with the
+    job the same way ``--py-files`` does.
+    """
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="spendlens-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "spendlens"), "zip", os.path.dirname(pkg_dir), "spendlens")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
