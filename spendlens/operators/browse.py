@@ -2,8 +2,8 @@
 
 Top-n and paging use ``row_number() <= n`` so Spark inserts a per-partition group limit before
 the shuffle; a hot ledger then ships only n rows per map task.  Full numbering of every row
-(:func:`sort_ledger`) is range-partitioned over (ledger, sort key), so one large ledger is spread
-over many tasks, and per-partition offsets stitch the positions together.
+(:func:`sort_ledger`) uses :func:`spendlens.operators.ordered.number_within_groups`, which
+spreads one large ledger over many tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.money import div_round, mean_money, money
 from ..sources.tables import ledger
 from .filters import as_rows, category_predicate, in_days, search_predicate
+from .ordered import number_within_groups
 
 BY = ("ledger_id",)
 SORT_COLUMNS = ("date", "amount", "category", "description")
@@ -35,25 +36,6 @@ def top_rows(df: DataFrame, by: Sequence[str], order: list[Column], n: int, name
     return df.withColumn(name, rn).where(F.col(name) <= n)
 
 
-def number_within_groups(df: DataFrame, by: Sequence[str], order: list[Column], name: str = "position") -> DataFrame:
-    """Number every row 1..n within its group in ``order`` without sorting a group in one task.
-
-    Rows are range-partitioned on (group, order) so a large group spans several partitions.  Each
-    row gets its index within (partition, group); a group that continues from earlier partitions
-    adds the row count it had there.  Only groups cut by a partition boundary need an offset,
-    so the offset table has at most one row per partition and is broadcast.
-    """
-    sort_keys = [F.col(c) for c in by] + order
-    ranged = df.repartitionByRange(*sort_keys).withColumn("_pid", F.spark_partition_id())
-    local = F.row_number().over(Window.partitionBy("_pid", *by).orderBy(*order))
-    parts = ranged.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_c"))
-    before = F.sum("_c").over(Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = parts.withColumn("_offset", before).where(F.col("_offset") > 0).select("_pid", *by, "_offset")
-    numbered = ranged.withColumn("_local", local).join(F.broadcast(offsets), ["_pid", *by], "left")
-    return numbered.withColumn(name, (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("long")).drop(
-        "_pid", "_local", "_offset")
-
-
 # ---------------------------------------------------------------- queries
 def top_transactions(txn: DataFrame, n: int = 10, by: Sequence[str] = BY) -> DataFrame:
     """The ``n`` largest amounts per ledger; ties to the earlier date, then the smaller txn_id."""

@@ -39,9 +39,14 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
 
 
 def append_missing(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
-    """Append the rows of ``df`` whose key is not yet in the table at ``path``."""
+    """Append the rows of ``df`` whose key is not yet in the table at ``path`` (nulls compare equal)."""
     existing = read_if_exists(df.sparkSession, path)
-    new = df if existing is None else df.join(existing.select(*keys), list(keys), "left_anti")
+    if existing is None:
+        new = df
+    else:
+        old = existing.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
+        cond = [df[k].eqNullSafe(old[f"_old_{k}"]) for k in keys]
+        new = df.join(old, cond, "left_anti")
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
