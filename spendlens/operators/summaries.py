@@ -101,7 +101,7 @@ g AS (
   SELECT ledger_id, category, sum(amount) AS s, count(*) AS n, stddev_samp(amount::DOUBLE) AS sd,
          min(amount) AS mn, max(amount) AS mx, quantile_cont(amount::DOUBLE, 0.5) AS med
   FROM t GROUP BY 1, 2),
-r AS (SELECT *, {sql_mean_money('s', 'n')} AS avg_r, round_even(sd, 2) AS sd_r,
+r AS (SELECT *, {sql_mean_money('s', 'n')} AS avg_r, {sql_round('sd')} AS sd_r,
              sum(s) OVER (PARTITION BY ledger_id) AS ls FROM g)
 SELECT ledger_id, category, s::DOUBLE AS amount, avg_r AS avg_amount, n AS count, sd_r AS std_amount,
        mn::DOUBLE AS min_amount, mx::DOUBLE AS max_amount, round_even(med::DECIMAL(18,3), 2)::DOUBLE AS median_amount,
@@ -658,7 +658,7 @@ WITH v AS (SELECT ledger_id, coalesce(category, 'Other') AS category, amount, da
            WHERE date >= TIMESTAMP '2024-01-01' AND date < TIMESTAMP '2025-01-01'),
 g AS (SELECT ledger_id, category, sum(amount) AS s, count(*) AS n, stddev_samp(amount::DOUBLE) AS sd,
              min(amount) AS mn, max(amount) AS mx, min(date) AS first_date, max(date) AS last_date FROM v GROUP BY 1, 2),
-r AS (SELECT *, {sql_mean_money('s', 'n')} AS avg_r, round_even(sd, 2) AS sd_r,
+r AS (SELECT *, {sql_mean_money('s', 'n')} AS avg_r, {sql_round('sd')} AS sd_r,
              sum(s) OVER (PARTITION BY ledger_id) AS vt, sum(n) OVER (PARTITION BY ledger_id) AS vr,
              count(*) OVER (PARTITION BY ledger_id) AS vc,
              min(first_date) OVER (PARTITION BY ledger_id) AS vf, max(last_date) OVER (PARTITION BY ledger_id) AS vl FROM g)
