@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 from ..functions.rules import load_rules
 from ..operators.budgets import resolve_budgets
-from ..operators.cleaning import CLEAN_COLUMNS, clean_records, has, role_records, usable
+from ..operators.cleaning import CLEAN_COLUMNS, clean_records, has, usable, with_roles
+from ..sources.uploads import parse_uploads, records
 from ..sources.tables import read_table
 from .storage import append_missing, read_if_exists, source_table_path, upsert_latest
 
@@ -31,30 +32,24 @@ def ingest_uploads(uploads: DataFrame, rules: DataFrame, root: str, as_of: str =
     paths = {n: os.path.join(root, n) for n in ("ledger", "quarantine", "rejected", "loaded_files")}
     loaded = read_if_exists(spark, paths["loaded_files"])
     pending = uploads if loaded is None else uploads.join(loaded.select("file_id"), "file_id", "left_anti")
-    rec = role_records(pending)
-    cleaned = clean_records(rec, load_rules(rules), as_of).persist()
+    parsed = parse_uploads(pending).persist()
+    cleaned = clean_records(with_roles(records(parsed)), load_rules(rules), as_of).persist()
     append_missing(cleaned.where(F.col("_reason").isNull()).select(*CLEAN_COLUMNS), paths["ledger"], UPLOAD_KEY)
     quarantine = cleaned.where(F.col("_reason").isNotNull()).select(
         "file_id", "row_no", "ledger_id", F.col("_reason").alias("reason"),
         F.map_from_arrays("headers", F.slice("values", 1, F.size("headers"))).alias("cells"))
     append_missing(quarantine, paths["quarantine"], UPLOAD_KEY)
     cleaned.unpersist()
-    heads = role_records_headers(pending)
+    heads = with_roles(parsed.where(F.col("row_no") == -1)).join(pending.select("file_id", "file_name"), "file_id")
     reason = F.concat_ws(" and ", F.array_compact(F.array(
         F.when(~has("amount"), F.lit("no amount column")), F.when(~has("description"), F.lit("no description column")))))
     rejected = heads.where(~usable()).select("file_id", "ledger_id", "file_name", reason.alias("reason"))
     append_missing(rejected, paths["rejected"], ["file_id"])
+    parsed.unpersist()
     append_missing(pending.select("file_id", F.current_timestamp().alias("loaded_at")), paths["loaded_files"], ["file_id"])
     return spark.read.parquet(paths["ledger"])
 
 
-def role_records_headers(uploads: DataFrame) -> DataFrame:
-    from ..operators.cleaning import with_roles
-    from ..sources.uploads import parse_uploads
-    files = uploads.select("file_id", "file_name")
-    return with_roles(parse_uploads(uploads).where(F.col("row_no") == -1)).join(files, "file_id")
-
-
 def run_ingest_uploads(spark: SparkSession, data_dir: str, as_of: str = "2026-01-01") -> DataFrame:
     root = source_table_path(spark, data_dir, f"uploads-{as_of}")
     return ingest_uploads(read_table(spark, data_dir, "upload_files"), read_table(spark, data_dir, "category_rules"),

@@ -19,9 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.calendar import day_of
 from ..functions.money import money
 from ..functions.rules import load_rules
-from ..operators.cleaning import clean_records, has, role_records, usable, with_roles
+from ..operators.cleaning import clean_records, has, usable, with_roles
 from ..session import checkpoint_dir
-from ..sources.uploads import parse_uploads
+from ..sources.uploads import parse_uploads, records
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("txn_id", T.LongType()), T.StructField("ledger_id", T.LongType()),
@@ -125,7 +125,8 @@ def start_upload_ingest(spark: SparkSession, landing: str, root: str, rules: Dat
     files = read_landing(spark, landing, UPLOAD_SCHEMA, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_records(role_records(batch), compiled, as_of).persist()
+        parsed = parse_uploads(batch).persist()
+        cleaned = clean_records(with_roles(records(parsed)), compiled, as_of).persist()
         cleaned.where(F.col("_reason").isNull()).select(
             "file_id", "row_no", "ledger_id", "date", "amount", "description", "category", "account", "type",
         ).write.mode("overwrite").parquet(_batch_path(os.path.join(root, "ledger"), batch_id))
@@ -134,11 +135,12 @@ def start_upload_ingest(spark: SparkSession, landing: str, root: str, rules: Dat
             F.map_from_arrays("headers", F.slice("values", 1, F.size("headers"))).alias("cells"),
         ).write.mode("overwrite").parquet(_batch_path(os.path.join(root, "quarantine"), batch_id))
         cleaned.unpersist()
-        heads = with_roles(parse_uploads(batch).where(F.col("row_no") == -1))
+        heads = with_roles(parsed.where(F.col("row_no") == -1))
         reason = F.concat_ws(" and ", F.array_compact(F.array(
             F.when(~has("amount"), F.lit("no amount column")), F.when(~has("description"), F.lit("no description column")))))
         heads.where(~usable()).select("file_id", "ledger_id", reason.alias("reason")).write.mode("overwrite").parquet(
             _batch_path(os.path.join(root, "rejected"), batch_id))
+        parsed.unpersist()
 
     builder = files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint or stream_checkpoint(spark, root))
     return _run(builder)
