@@ -1,8 +1,11 @@
 """Findings: typed rows (section, rule, subject, value, value2, message) per ledger.
 
-Each rule is a column predicate over small per-ledger aggregates (totals, monthly and weekday
-series, category sums), so no ledger's rows are ever collected; the sections are unions of
-those filtered aggregates.  Thresholds are parameters with the usual defaults.
+Each rule is a column predicate over small per-ledger aggregates, so no ledger's rows are ever
+collected; the sections are unions of those filtered aggregates.  Most rules read one shared
+aggregate at (ledger, day, hour, category) grain (:class:`Aggregates`); the few that need
+individual amounts (median, category spread, outliers, recurring charges) read the rows.  Built
+from the same DataFrames, repeated subplans share one shuffle within a query.  Thresholds are
+parameters with the usual defaults.
 """
 
 from __future__ import annotations
@@ -18,8 +21,8 @@ from ..functions.calendar import month_name_of_number, weekday_name, whole_days
 from ..sources.tables import ledger
 from .anomalies import iqr_outliers
 from .stats import exact_quantiles
-from .summaries import dormant_days, ledger_months, recurring_charges, small_purchases
-from .trends import category_trend_slopes, monthly_series, monthly_trend_shape, peak_months, spending_momentum, spending_spikes, top_categories
+from .summaries import recurring_charges
+from .trends import momentum_from_monthly, peaks_from_monthly, shape_from_monthly, slopes_from_category_months, spikes_from_daily
 
 BY = ["ledger_id"]
 FINDING_COLUMNS = ("ledger_id", "section", "rule", "subject", "value", "value2", "message")
@@ -51,22 +54,44 @@ def _fmt(template: str, *cols: Column) -> Column:
     return F.format_string(template, *cols)
 
 
-def _ledger_stats(txn: DataFrame) -> DataFrame:
-    g = txn.groupBy("ledger_id").agg(
-        F.sum("amount").cast("double").alias("total"), F.count(F.lit(1)).alias("rows"),
-        F.min("date").alias("_first"), F.max("date").alias("_last"),
-        F.count_distinct("category").alias("categories"),
-        F.avg(F.when(F.col("amount") < 25, 1.0).otherwise(0.0)).alias("small_share"),
-        F.avg(F.when(F.col("amount") > 200, 1.0).otherwise(0.0)).alias("large_share"))
-    return g.withColumns({"mean": F.col("total") / F.col("rows"), "span": whole_days(F.col("_first"), F.col("_last"))})
+class Aggregates:
+    """Per-ledger aggregates shared by the finding rules, all derived from one grouping of the
+    ledger at (ledger, day, hour, category) grain and one grouping per (ledger, category)."""
+
+    def __init__(self, txn: DataFrame):
+        self.txn = txn
+        a = F.col("amount")
+        self.grain = txn.groupBy("ledger_id", F.to_date("date").alias("day"), F.hour("date").alias("hour"), "category").agg(
+            F.sum("amount").alias("s"), F.count(F.lit(1)).alias("n"), F.min("date").alias("first"),
+            F.max("date").alias("last"), F.count_if(a < 25).alias("n_lt25"), F.count_if(a > 200).alias("n_gt200"),
+            F.count_if(a < 20).alias("n_lt20"), F.sum(F.when(a < 20, a)).alias("s_lt20"))
+        g = self.grain.withColumn("month", F.date_format("day", "yyyy-MM"))
+        self.monthly = g.groupBy("ledger_id", "month").agg(F.sum("s").alias("total"))
+        self.daily = g.groupBy("ledger_id", "day").agg(F.sum("s").alias("daily"))
+        self.category_months = g.groupBy("ledger_id", "category", "month").agg(F.sum("s").alias("total"))
+        self.months = self.monthly.groupBy("ledger_id").agg(F.count(F.lit(1)).alias("months"))
+        self.stats = (g.groupBy("ledger_id").agg(
+            F.sum("s").cast("double").alias("total"), F.sum("n").alias("rows"), F.min("first").alias("_first"),
+            F.max("last").alias("_last"), F.count_distinct("category").alias("categories"),
+            (F.sum("n_lt25") / F.sum("n")).alias("small_share"), (F.sum("n_gt200") / F.sum("n")).alias("large_share"))
+            .withColumns({"mean": F.col("total") / F.col("rows"), "span": whole_days(F.col("_first"), F.col("_last"))}))
+        cat = txn.groupBy("ledger_id", "category").agg(
+            F.sum("amount").alias("_sum"), F.stddev_samp("amount").alias("_std"), F.count(F.lit(1)).alias("_n"))
+        w = Window.partitionBy("ledger_id")
+        self.categories = cat.withColumns({
+            "share": F.col("_sum").cast("double") * 100.0 / F.sum("_sum").over(w).cast("double"),
+            "cv": F.col("_std") / (F.col("_sum").cast("double") / F.col("_n")),
+            "rank": F.row_number().over(w.orderBy(F.col("_sum").desc(), F.col("category").asc())),
+        })
 
 
 # ---------------------------------------------------------------- sections
-def pattern_findings(txn: DataFrame) -> DataFrame:
+def pattern_findings(txn: DataFrame, agg: Aggregates | None = None) -> DataFrame:
     s = "spending_patterns"
-    st = _ledger_stats(txn).join(exact_quantiles(txn, BY, "amount", {"median": 0.5}).drop("_n"), BY)
+    agg = agg or Aggregates(txn)
+    st = agg.stats.join(exact_quantiles(txn, BY, "amount", {"median": 0.5}).drop("_n"), BY)
     st = st.withColumn("median", F.col("median").cast("double"))
-    shape = monthly_trend_shape(txn)
+    shape = shape_from_monthly(agg.monthly)
     return _union([
         _rows(st, s, "total", value=F.col("total"), value2=F.col("rows"),
               message=_fmt("Total spending %.2f over %d transactions", F.col("total"), F.col("rows"))),
@@ -82,23 +107,17 @@ def pattern_findings(txn: DataFrame) -> DataFrame:
     ])
 
 
-def category_findings(txn: DataFrame, top_n: int = 3) -> DataFrame:
+def category_findings(txn: DataFrame, top_n: int = 3, agg: Aggregates | None = None) -> DataFrame:
     s = "category_insights"
-    cat = txn.groupBy("ledger_id", "category").agg(
-        F.sum("amount").alias("_sum"), F.stddev_samp("amount").alias("_std"), F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("ledger_id")
-    cat = cat.withColumns({
-        "share": F.col("_sum").cast("double") * 100.0 / F.sum("_sum").over(w).cast("double"),
-        "cv": F.col("_std") / (F.col("_sum").cast("double") / F.col("_n")),
-        "rank": F.row_number().over(w.orderBy(F.col("_sum").desc(), F.col("category").asc())),
-    })
+    agg = agg or Aggregates(txn)
+    cat = agg.categories
     top = cat.where(F.col("rank") == 1)
     major = (cat.where(F.col("share") > 10).groupBy("ledger_id")
              .agg(F.count(F.lit(1)).alias("_k"),
                   F.sort_array(F.collect_list(F.struct("rank", "category"))).alias("_names"))
              .where(F.col("_k") >= 2).withColumn("_list", F.array_join(F.transform("_names", lambda x: x["category"]), ", ")))
     top3 = cat.where(F.col("rank") <= top_n)
-    slopes = category_trend_slopes(txn, top_n).select("ledger_id", "category", "slope")
+    slopes = slopes_from_category_months(agg.category_months, top_n).select("ledger_id", "category", "slope")
     sl = top3.join(slopes, ["ledger_id", "category"])
     return _union([
         _rows(top, s, "top_category", subject=F.col("category"), value=F.col("share"),
@@ -116,25 +135,26 @@ def category_findings(txn: DataFrame, top_n: int = 3) -> DataFrame:
     ])
 
 
-def temporal_findings(txn: DataFrame, lean: float = 1.2, min_months: int = 6) -> DataFrame:
+def temporal_findings(txn: DataFrame, lean: float = 1.2, min_months: int = 6, agg: Aggregates | None = None) -> DataFrame:
     s = "temporal_insights"
-    wd = txn.groupBy("ledger_id", weekday_name("date").alias("weekday"), F.dayofweek("date").alias("_dow")).agg(
-        F.sum("amount").cast("double").alias("_sum"))
+    agg = agg or Aggregates(txn)
+    g = agg.grain
+    wd = g.groupBy("ledger_id", weekday_name("day").alias("weekday"), F.dayofweek("day").alias("_dow")).agg(
+        F.sum("s").cast("double").alias("_sum"))
     ext = wd.groupBy("ledger_id").agg(
         F.min_by("weekday", F.struct((-F.col("_sum")).alias("a"), F.col("weekday").alias("b"))).alias("_hi"),
         F.min_by("weekday", F.struct(F.col("_sum").alias("a"), F.col("weekday").alias("b"))).alias("_lo"),
         F.max("_sum").alias("_hv"), F.min("_sum").alias("_lv"),
         F.avg(F.when(F.col("_dow").isin(1, 7), F.col("_sum"))).alias("_we"),
         F.avg(F.when(~F.col("_dow").isin(1, 7), F.col("_sum"))).alias("_wd"))
-    months = ledger_months(txn)
-    moy = (txn.groupBy("ledger_id", F.month("date").alias("_m")).agg((F.sum("amount").cast("double") / F.count(F.lit(1))).alias("_mean"))
+    moy = (g.groupBy("ledger_id", F.month("day").alias("_m")).agg((F.sum("s").cast("double") / F.sum("n")).alias("_mean"))
            .withColumn("_name", month_name_of_number(F.col("_m"))))
     mext = moy.groupBy("ledger_id").agg(
         F.min_by("_name", F.struct((-F.col("_mean")).alias("a"), F.col("_name").alias("b"))).alias("_hi"),
         F.min_by("_name", F.struct(F.col("_mean").alias("a"), F.col("_name").alias("b"))).alias("_lo"),
-        F.max("_mean").alias("_hv"), F.min("_mean").alias("_lv")).join(months, "ledger_id")
-    hours = txn.groupBy("ledger_id", F.hour("date").alias("_h")).agg(F.count(F.lit(1)).alias("_c"))
-    peak = hours.groupBy("ledger_id").agg(F.min_by("_h", F.struct((-F.col("_c")).alias("a"), F.col("_h").alias("b"))).alias("_hour"))
+        F.max("_mean").alias("_hv"), F.min("_mean").alias("_lv")).join(agg.months, "ledger_id")
+    hours = g.groupBy("ledger_id", "hour").agg(F.sum("n").alias("_c"))
+    peak = hours.groupBy("ledger_id").agg(F.min_by("hour", F.struct((-F.col("_c")).alias("a"), F.col("hour").alias("b"))).alias("_hour"))
     return _union([
         _rows(ext, s, "weekday_extremes", subject=F.concat_ws("/", "_hi", "_lo"), value=F.col("_hv"), value2=F.col("_lv"),
               message=_fmt("Most is spent on %s and least on %s", F.col("_hi"), F.col("_lo"))),
@@ -151,40 +171,46 @@ def temporal_findings(txn: DataFrame, lean: float = 1.2, min_months: int = 6) ->
     ])
 
 
-def anomaly_findings(txn: DataFrame, dormant_share: float = 0.3) -> DataFrame:
+def anomaly_findings(txn: DataFrame, dormant_share: float = 0.3, agg: Aggregates | None = None) -> DataFrame:
     s = "anomaly_insights"
+    agg = agg or Aggregates(txn)
     out = iqr_outliers(txn)
     large = out.groupBy("ledger_id").agg(F.count(F.lit(1)).alias("_k"), F.first("threshold").alias("_t"))
     cats = out.groupBy("ledger_id", "category").agg(F.count(F.lit(1)).alias("_c"))
     common = (cats.groupBy("ledger_id").agg(
         F.min_by("category", F.struct((-F.col("_c")).alias("a"), F.col("category").alias("b"))).alias("_cat"),
         F.max("_c").alias("_cc"), F.sum("_c").alias("_k")).where(F.col("_k") >= 2))
-    spikes = spending_spikes(txn).groupBy("ledger_id").agg(F.count(F.lit(1)).alias("_k"))
-    dormant = dormant_days(txn)
+    spikes = spikes_from_daily(agg.daily).groupBy("ledger_id").agg(F.count(F.lit(1)).alias("_k"))
+    days = agg.daily.groupBy("ledger_id").agg(F.count(F.lit(1)).alias("_active"), F.min("day").alias("_f"), F.max("day").alias("_l"))
+    cal = F.datediff("_l", "_f") + 1
+    dormant = days.select("ledger_id", F.greatest(cal - F.col("_active"), F.lit(0)).alias("_dormant"), cal.alias("_cal"))
+    dormant = dormant.withColumn("_share", F.col("_dormant") / F.col("_cal"))
     return _union([
         _rows(large, s, "large_transactions", value=F.col("_k"), value2=F.col("_t"),
               message=_fmt("%d unusually large transactions above %.2f", F.col("_k"), F.col("_t"))),
         _rows(common, s, "large_category", subject=F.col("_cat"), value=F.col("_cc"),
               message=_fmt("Large transactions are mostly %s", F.col("_cat"))),
         _rows(spikes, s, "spike_days", value=F.col("_k"), message=_fmt("%d days with spending spikes", F.col("_k"))),
-        _rows(dormant, s, "dormant", F.col("dormant_share") > dormant_share, value=F.col("dormant_days"),
-              value2=F.col("dormant_share"), message=_fmt("%d days without spending", F.col("dormant_days"))),
+        _rows(dormant, s, "dormant", F.col("_share") > dormant_share, value=F.col("_dormant"),
+              value2=F.col("_share"), message=_fmt("%d days without spending", F.col("_dormant"))),
     ])
 
 
-def savings_findings(txn: DataFrame, top_n: int = 3) -> DataFrame:
+def savings_findings(txn: DataFrame, top_n: int = 3, agg: Aggregates | None = None) -> DataFrame:
     s = "savings_opportunities"
-    small = small_purchases(txn)
-    months = ledger_months(txn)
-    small = small.join(months, "ledger_id").withColumn("_cost", F.col("small_total") / F.col("months"))
+    agg = agg or Aggregates(txn)
+    small = (agg.grain.groupBy("ledger_id", "category").agg(F.sum("n_lt20").alias("small_count"), F.sum("s_lt20").alias("_s"))
+             .where((F.col("small_count") >= 10) & (F.col("_s") > 200)).join(agg.months, "ledger_id")
+             .withColumn("_cost", F.col("_s").cast("double") / F.col("months")))
     rec = recurring_charges(txn).groupBy("ledger_id").agg(F.count(F.lit(1)).alias("_k"))
-    top = top_categories(txn, top_n).join(months, "ledger_id").withColumn("_monthly", F.col("_sum").cast("double") / F.col("months"))
+    top = (agg.categories.where(F.col("rank") <= top_n).join(agg.months, "ledger_id")
+           .withColumn("_monthly", F.col("_sum").cast("double") / F.col("months")))
     high = []
     for cat, limit in HIGH_SPENDING.items():
         high.append(_rows(top, s, f"high_{cat.lower()}", (F.col("category") == cat) & (F.col("_monthly") > limit),
                           value=F.col("_monthly"), message=_fmt(f"{cat} averages %.2f a month", F.col("_monthly"))))
-    peaks = (peak_months(txn).groupBy("ledger_id").agg(F.count(F.lit(1)).alias("_k"),
-                                                         F.sort_array(F.collect_list(F.struct("month_no", "month_name"))).alias("_m"))
+    peaks = (peaks_from_monthly(agg.monthly).groupBy("ledger_id")
+             .agg(F.count(F.lit(1)).alias("_k"), F.sort_array(F.collect_list(F.struct("month_no", "month_name"))).alias("_m"))
              .withColumn("_names", F.array_join(F.transform("_m", lambda x: x["month_name"]), ", ")))
     return _union([
         _rows(small, s, "small_purchases", subject=F.col("category"), value=F.col("_cost"), value2=F.col("small_count"),
@@ -196,14 +222,15 @@ def savings_findings(txn: DataFrame, top_n: int = 3) -> DataFrame:
     ])
 
 
-def health_findings(txn: DataFrame) -> DataFrame:
+def health_findings(txn: DataFrame, agg: Aggregates | None = None) -> DataFrame:
     s = "financial_health"
-    m = monthly_series(txn).groupBy("ledger_id").agg(
+    agg = agg or Aggregates(txn)
+    m = agg.monthly.groupBy("ledger_id").agg(
         F.count(F.lit(1)).alias("_months"),
         (F.stddev_samp(F.col("total").cast("double")) / F.avg(F.col("total").cast("double"))).alias("_cv"))
     m = m.where(F.col("_months") >= 2)
-    st = _ledger_stats(txn)
-    mom = spending_momentum(txn)
+    st = agg.stats
+    mom = momentum_from_monthly(agg.monthly)
     return _union([
         _rows(m, s, "months_steady", F.col("_cv") < 0.2, value=F.col("_cv"), message="Monthly spending is steady"),
         _rows(m, s, "months_erratic", F.col("_cv") > 0.5, value=F.col("_cv"), message="Monthly spending is erratic"),
@@ -221,8 +248,9 @@ def health_findings(txn: DataFrame) -> DataFrame:
 
 def all_findings(txn: DataFrame) -> DataFrame:
     """All six sections, with ``section_order`` 1..6."""
-    parts = [pattern_findings(txn), category_findings(txn), temporal_findings(txn), anomaly_findings(txn),
-             savings_findings(txn), health_findings(txn)]
+    agg = Aggregates(txn)
+    parts = [pattern_findings(txn, agg=agg), category_findings(txn, agg=agg), temporal_findings(txn, agg=agg),
+             anomaly_findings(txn, agg=agg), savings_findings(txn, agg=agg), health_findings(txn, agg=agg)]
     return _union([p.withColumn("section_order", F.lit(i + 1)) for i, p in enumerate(parts)])
 
 

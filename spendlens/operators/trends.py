@@ -105,7 +105,11 @@ FROM d
 
 def spending_spikes(txn: DataFrame, factor: float = 2.0, by: Sequence[str] = BY) -> DataFrame:
     """Days above ``factor`` times the mean of that day and the 6 previous observed days."""
-    d = daily_series(txn, by)
+    return spikes_from_daily(daily_series(txn, by), factor, by)
+
+
+def spikes_from_daily(d: DataFrame, factor: float = 2.0, by: Sequence[str] = BY) -> DataFrame:
+    """:func:`spending_spikes` over a daily series (by..., day, daily)."""
     w = Window.partitionBy(*by).orderBy("day")
     frame = w.rowsBetween(-6, 0)
     t = d.withColumns({
@@ -169,14 +173,22 @@ def top_categories(txn: DataFrame, n: int = 3, by: Sequence[str] = BY) -> DataFr
 def category_trend_slopes(txn: DataFrame, n: int = 3, by: Sequence[str] = BY) -> DataFrame:
     """Least-squares slope of monthly totals against position for each of the top ``n`` categories."""
     keys = [*by, "category"]
-    top = top_categories(txn, n, by).select(*keys, "rank")
-    m = txn.join(top.select(*keys), keys, "left_semi").groupBy(*keys, "month").agg(F.sum("amount").alias("total"))
+    cm = txn.groupBy(*keys, "month").agg(F.sum("amount").alias("total"))
+    return slopes_from_category_months(cm, n, by)
+
+
+def slopes_from_category_months(cm: DataFrame, n: int = 3, by: Sequence[str] = BY) -> DataFrame:
+    """:func:`category_trend_slopes` over (by..., category, month, total) totals."""
+    keys = [*by, "category"]
+    sums = cm.groupBy(*keys).agg(F.sum("total").alias("_sum"))
+    rn = F.row_number().over(Window.partitionBy(*by).orderBy(F.col("_sum").desc(), F.col("category").asc()))
+    top = sums.withColumn("rank", rn).where(F.col("rank") <= n).select(*keys, "rank")
     pos = F.row_number().over(Window.partitionBy(*keys).orderBy("month")) - 1
-    g = (m.withColumn("_x", pos.cast("double"))
-         .groupBy(*keys).agg(F.count(F.lit(1)).alias("months"),
-                             F.regr_slope(F.col("total").cast("double"), F.col("_x")).alias("slope"))
+    g = (cm.join(top, keys).withColumn("_x", pos.cast("double"))
+         .groupBy(*keys, "rank").agg(F.count(F.lit(1)).alias("months"),
+                                     F.regr_slope(F.col("total").cast("double"), F.col("_x")).alias("slope"))
          .where(F.col("months") >= 2))
-    return g.join(top, keys).select(*keys, F.col("rank").cast("int").alias("rank"), "months", "slope")
+    return g.select(*keys, F.col("rank").cast("int").alias("rank"), "months", "slope")
 
 
 def run_category_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +208,11 @@ FROM p JOIN c USING (ledger_id, category) WHERE rank <= 3 GROUP BY ledger_id, ca
 
 def monthly_trend_shape(txn: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """up (never falls), down (never rises), volatile (variance above (0.3 mean)^2) or null."""
-    m = monthly_series(txn, by)
+    return shape_from_monthly(monthly_series(txn, by), by)
+
+
+def shape_from_monthly(m: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """:func:`monthly_trend_shape` over a monthly series (by..., month, total)."""
     prev = F.lag("total").over(Window.partitionBy(*by).orderBy("month"))
     t = m.withColumns({"_prev": prev, "_v": F.col("total").cast("double")})
     g = t.groupBy(*by).agg(
@@ -227,7 +243,11 @@ FROM g WHERE months >= 2
 
 def spending_momentum(txn: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Mean of the last three observed monthly totals minus the mean of the first three."""
-    m = monthly_series(txn, by)
+    return momentum_from_monthly(monthly_series(txn, by), by)
+
+
+def momentum_from_monthly(m: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """:func:`spending_momentum` over a monthly series (by..., month, total)."""
     asc = F.row_number().over(Window.partitionBy(*by).orderBy("month"))
     desc = F.row_number().over(Window.partitionBy(*by).orderBy(F.col("month").desc()))
     t = m.withColumns({"_a": asc, "_d": desc, "_v": F.col("total").cast("double")})
@@ -255,11 +275,15 @@ FROM r GROUP BY 1 HAVING count(*) >= 3
 
 def peak_months(txn: DataFrame, factor: float = 1.3, min_months: int = 6, by: Sequence[str] = BY) -> DataFrame:
     """Months of the year (years pooled) whose sum exceeds ``factor`` times the mean of those sums."""
-    per = txn.groupBy(*by, "month").agg(F.sum("amount").alias("_s"))
+    return peaks_from_monthly(monthly_series(txn, by), factor, min_months, by)
+
+
+def peaks_from_monthly(per: DataFrame, factor: float = 1.3, min_months: int = 6, by: Sequence[str] = BY) -> DataFrame:
+    """:func:`peak_months` over a monthly series (by..., month, total)."""
     w = Window.partitionBy(*by)
     pooled = (per.withColumns({"_months": F.count(F.lit(1)).over(w), "month_no": F.substring("month", 6, 2).cast("int")})
               .where(F.col("_months") >= min_months)
-              .groupBy(*by, "month_no").agg(F.sum("_s").alias("_t")))
+              .groupBy(*by, "month_no").agg(F.sum("total").alias("_t")))
     t = pooled.withColumn("mean_total", F.avg(F.col("_t").cast("double")).over(w))
     return (t.where(F.col("_t").cast("double") > factor * F.col("mean_total"))
             .select(*by, F.col("month_no").cast("int").alias("month_no"), month_name_of_number(F.col("month_no")).alias("month_name"),
