@@ -34,11 +34,12 @@ def ingest_uploads(uploads: DataFrame, rules: DataFrame, root: str, as_of: str =
     pending = uploads if loaded is None else uploads.join(loaded.select("file_id"), "file_id", "left_anti")
     parsed = parse_uploads(pending).persist()
     cleaned = clean_records(with_roles(records(parsed)), load_rules(rules), as_of).persist()
-    append_missing(cleaned.where(F.col("_reason").isNull()).select(*CLEAN_COLUMNS), paths["ledger"], UPLOAD_KEY)
+    files = pending.select("file_id")
+    append_missing(cleaned.where(F.col("_reason").isNull()).select(*CLEAN_COLUMNS), paths["ledger"], UPLOAD_KEY, within=files)
     quarantine = cleaned.where(F.col("_reason").isNotNull()).select(
         "file_id", "row_no", "ledger_id", F.col("_reason").alias("reason"),
         F.map_from_arrays("headers", F.slice("values", 1, F.size("headers"))).alias("cells"))
-    append_missing(quarantine, paths["quarantine"], UPLOAD_KEY)
+    append_missing(quarantine, paths["quarantine"], UPLOAD_KEY, within=files)
     cleaned.unpersist()
     heads = with_roles(parsed.where(F.col("row_no") == -1)).join(pending.select("file_id", "file_name"), "file_id")
     reason = F.concat_ws(" and ", F.array_compact(F.array(

@@ -38,13 +38,22 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return None
 
 
-def append_missing(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
-    """Append the rows of ``df`` whose key is not yet in the table at ``path`` (nulls compare equal)."""
+def append_missing(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (),
+                   within: DataFrame | None = None) -> None:
+    """Append the rows of ``df`` whose key is not yet in the table at ``path`` (nulls compare equal).
+
+    ``within`` (optional) holds values of some key columns that bound where ``df``'s keys can
+    occur, such as the ids of the files being loaded; existing keys are first cut down to those,
+    so an incremental load does not shuffle the whole table's keys.
+    """
     existing = read_if_exists(df.sparkSession, path)
     if existing is None:
         new = df
     else:
-        old = existing.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
+        old = existing.select(*keys)
+        if within is not None:
+            old = old.join(within.distinct(), within.columns, "left_semi")
+        old = old.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
         cond = [df[k].eqNullSafe(old[f"_old_{k}"]) for k in keys]
         new = df.join(old, cond, "left_anti")
     writer = new.write.mode("append")
