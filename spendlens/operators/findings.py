@@ -1,11 +1,9 @@
 """Findings: typed rows (section, rule, subject, value, value2, message) per ledger.
 
-Each rule is a column predicate over small per-ledger aggregates, so no ledger's rows are ever
-collected; the sections are unions of those filtered aggregates.  Most rules read one shared
-aggregate at (ledger, day, hour, category) grain (:class:`Aggregates`); the few that need
-individual amounts (median, category spread, outliers, recurring charges) read the rows.  Built
-from the same DataFrames, repeated subplans share one shuffle within a query.  Thresholds are
-parameters with the usual defaults.
+Each rule is a column predicate over small per-ledger aggregates (:class:`Aggregates`), so no
+ledger's rows are ever collected; the sections are unions of those filtered aggregates.  The
+aggregates are defined once and shared by every section, so a query plans each grouping once.
+Thresholds are parameters with the usual defaults.
 """
 
 from __future__ import annotations
@@ -55,28 +53,34 @@ def _fmt(template: str, *cols: Column) -> Column:
 
 
 class Aggregates:
-    """Per-ledger aggregates shared by the finding rules, all derived from one grouping of the
-    ledger at (ledger, day, hour, category) grain and one grouping per (ledger, category)."""
+    """Per-ledger aggregates shared by the finding rules.
+
+    Each is one grouping of the ledger with a map-side partial aggregate, so it shuffles only
+    small per-ledger results.  Sections built from the same ``Aggregates`` reuse the same
+    DataFrames, so Spark plans each grouping once per query and reuses its exchange.
+    """
 
     def __init__(self, txn: DataFrame):
         self.txn = txn
         a = F.col("amount")
-        self.grain = txn.groupBy("ledger_id", F.to_date("date").alias("day"), F.hour("date").alias("hour"), "category").agg(
-            F.sum("amount").alias("s"), F.count(F.lit(1)).alias("n"), F.min("date").alias("first"),
-            F.max("date").alias("last"), F.count_if(a < 25).alias("n_lt25"), F.count_if(a > 200).alias("n_gt200"),
-            F.count_if(a < 20).alias("n_lt20"), F.sum(F.when(a < 20, a)).alias("s_lt20"))
-        g = self.grain.withColumn("month", F.date_format("day", "yyyy-MM"))
-        self.monthly = g.groupBy("ledger_id", "month").agg(F.sum("s").alias("total"))
-        self.daily = g.groupBy("ledger_id", "day").agg(F.sum("s").alias("daily"))
-        self.category_months = g.groupBy("ledger_id", "category", "month").agg(F.sum("s").alias("total"))
+        self.monthly = txn.groupBy("ledger_id", "month").agg(F.sum("amount").alias("total"))
+        self.daily = txn.groupBy("ledger_id", F.to_date("date").alias("day")).agg(F.sum("amount").alias("daily"))
+        self.category_months = txn.groupBy("ledger_id", "category", "month").agg(F.sum("amount").alias("total"))
         self.months = self.monthly.groupBy("ledger_id").agg(F.count(F.lit(1)).alias("months"))
-        self.stats = (g.groupBy("ledger_id").agg(
-            F.sum("s").cast("double").alias("total"), F.sum("n").alias("rows"), F.min("first").alias("_first"),
-            F.max("last").alias("_last"), F.count_distinct("category").alias("categories"),
-            (F.sum("n_lt25") / F.sum("n")).alias("small_share"), (F.sum("n_gt200") / F.sum("n")).alias("large_share"))
+        self.weekdays = txn.groupBy("ledger_id", weekday_name("date").alias("weekday"), F.dayofweek("date").alias("_dow")).agg(
+            F.sum("amount").cast("double").alias("_sum"))
+        self.months_of_year = txn.groupBy("ledger_id", F.month("date").alias("_m")).agg(
+            (F.sum("amount").cast("double") / F.count(F.lit(1))).alias("_mean"))
+        self.hours = txn.groupBy("ledger_id", F.hour("date").alias("hour")).agg(F.count(F.lit(1)).alias("_c"))
+        self.stats = (txn.groupBy("ledger_id").agg(
+            F.sum("amount").cast("double").alias("total"), F.count(F.lit(1)).alias("rows"), F.min("date").alias("_first"),
+            F.max("date").alias("_last"), F.count_distinct("category").alias("categories"),
+            F.avg(F.when(a < 25, 1.0).otherwise(0.0)).alias("small_share"),
+            F.avg(F.when(a > 200, 1.0).otherwise(0.0)).alias("large_share"))
             .withColumns({"mean": F.col("total") / F.col("rows"), "span": whole_days(F.col("_first"), F.col("_last"))}))
         cat = txn.groupBy("ledger_id", "category").agg(
-            F.sum("amount").alias("_sum"), F.stddev_samp("amount").alias("_std"), F.count(F.lit(1)).alias("_n"))
+            F.sum("amount").alias("_sum"), F.stddev_samp("amount").alias("_std"), F.count(F.lit(1)).alias("_n"),
+            F.count_if(a < 20).alias("small_count"), F.sum(F.when(a < 20, a)).alias("_small_sum"))
         w = Window.partitionBy("ledger_id")
         self.categories = cat.withColumns({
             "share": F.col("_sum").cast("double") * 100.0 / F.sum("_sum").over(w).cast("double"),
@@ -138,23 +142,18 @@ def category_findings(txn: DataFrame, top_n: int = 3, agg: Aggregates | None = N
 def temporal_findings(txn: DataFrame, lean: float = 1.2, min_months: int = 6, agg: Aggregates | None = None) -> DataFrame:
     s = "temporal_insights"
     agg = agg or Aggregates(txn)
-    g = agg.grain
-    wd = g.groupBy("ledger_id", weekday_name("day").alias("weekday"), F.dayofweek("day").alias("_dow")).agg(
-        F.sum("s").cast("double").alias("_sum"))
-    ext = wd.groupBy("ledger_id").agg(
+    ext = agg.weekdays.groupBy("ledger_id").agg(
         F.min_by("weekday", F.struct((-F.col("_sum")).alias("a"), F.col("weekday").alias("b"))).alias("_hi"),
         F.min_by("weekday", F.struct(F.col("_sum").alias("a"), F.col("weekday").alias("b"))).alias("_lo"),
         F.max("_sum").alias("_hv"), F.min("_sum").alias("_lv"),
         F.avg(F.when(F.col("_dow").isin(1, 7), F.col("_sum"))).alias("_we"),
         F.avg(F.when(~F.col("_dow").isin(1, 7), F.col("_sum"))).alias("_wd"))
-    moy = (g.groupBy("ledger_id", F.month("day").alias("_m")).agg((F.sum("s").cast("double") / F.sum("n")).alias("_mean"))
-           .withColumn("_name", month_name_of_number(F.col("_m"))))
+    moy = agg.months_of_year.withColumn("_name", month_name_of_number(F.col("_m")))
     mext = moy.groupBy("ledger_id").agg(
         F.min_by("_name", F.struct((-F.col("_mean")).alias("a"), F.col("_name").alias("b"))).alias("_hi"),
         F.min_by("_name", F.struct(F.col("_mean").alias("a"), F.col("_name").alias("b"))).alias("_lo"),
         F.max("_mean").alias("_hv"), F.min("_mean").alias("_lv")).join(agg.months, "ledger_id")
-    hours = g.groupBy("ledger_id", "hour").agg(F.sum("n").alias("_c"))
-    peak = hours.groupBy("ledger_id").agg(F.min_by("hour", F.struct((-F.col("_c")).alias("a"), F.col("hour").alias("b"))).alias("_hour"))
+    peak = agg.hours.groupBy("ledger_id").agg(F.min_by("hour", F.struct((-F.col("_c")).alias("a"), F.col("hour").alias("b"))).alias("_hour"))
     return _union([
         _rows(ext, s, "weekday_extremes", subject=F.concat_ws("/", "_hi", "_lo"), value=F.col("_hv"), value2=F.col("_lv"),
               message=_fmt("Most is spent on %s and least on %s", F.col("_hi"), F.col("_lo"))),
@@ -199,9 +198,8 @@ def anomaly_findings(txn: DataFrame, dormant_share: float = 0.3, agg: Aggregates
 def savings_findings(txn: DataFrame, top_n: int = 3, agg: Aggregates | None = None) -> DataFrame:
     s = "savings_opportunities"
     agg = agg or Aggregates(txn)
-    small = (agg.grain.groupBy("ledger_id", "category").agg(F.sum("n_lt20").alias("small_count"), F.sum("s_lt20").alias("_s"))
-             .where((F.col("small_count") >= 10) & (F.col("_s") > 200)).join(agg.months, "ledger_id")
-             .withColumn("_cost", F.col("_s").cast("double") / F.col("months")))
+    small = (agg.categories.where((F.col("small_count") >= 10) & (F.col("_small_sum") > 200)).join(agg.months, "ledger_id")
+             .withColumn("_cost", F.col("_small_sum").cast("double") / F.col("months")))
     rec = recurring_charges(txn).groupBy("ledger_id").agg(F.count(F.lit(1)).alias("_k"))
     top = (agg.categories.where(F.col("rank") <= top_n).join(agg.months, "ledger_id")
            .withColumn("_monthly", F.col("_sum").cast("double") / F.col("months")))
