@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 # Cell texts that read as missing, as the common CSV readers treat them.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A")
 
-# Accepted date shapes, tried in this order; months and days may have one digit.
-DATE_SHAPES = (
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2})$", ("y", "m", "d")),
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{2}):(\d{2}):(\d{2})$", ("y", "m", "d", "H", "M", "S")),
-    (r"^(\d{4})/(\d{1,2})/(\d{1,2})$", ("y", "m", "d")),
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", ("m", "d", "y")),
-)
+# Accepted date shapes: yyyy-MM-dd, yyyy-MM-dd HH:mm:ss, yyyy/MM/dd and MM/dd/yyyy, where months
+# and days may have one digit.  The shapes cannot both fit one text, so they are alternatives of
+# one anchored expression.
+DATE_PATTERN = (r"^(?:(?<y1>\d{4})-(?<m1>\d{1,2})-(?<d1>\d{1,2})"
+                r"|(?<y2>\d{4})-(?<m2>\d{1,2})-(?<d2>\d{1,2}) (?<hh>\d{2}):(?<mi>\d{2}):(?<ss>\d{2})"
+                r"|(?<y3>\d{4})/(?<m3>\d{1,2})/(?<d3>\d{1,2})"
+                r"|(?<m4>\d{1,2})/(?<d4>\d{1,2})/(?<y4>\d{4}))$")
+SEP = "\u0001"
 
 PLAIN_NUMBER = r"^[+-]?\d+(\.\d+)?$"
 
@@ -38,17 +39,32 @@ def null_token(c: Column) -> Column:
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 
+def regex_groups(text: Column, pattern: str, names: list[str]) -> Column:
+    """Named groups of a whole-text match, in one regular-expression pass, as a map; null when
+    the text does not match.  The text is rewritten to its groups joined by a control
+    character, then split."""
+    rewritten = F.regexp_replace(text, pattern, SEP + SEP.join("${" + n + "}" for n in names))
+    parts = F.split(F.substring(rewritten, 2, 1 << 30), SEP, -1)
+    return F.when(F.startswith(rewritten, F.lit(SEP)) & (F.size(parts) == len(names)),
+                  F.map_from_arrays(F.array(*[F.lit(n) for n in names]), parts))
+
+
 def parse_date(c: Column) -> Column:
-    """Trimmed text to timestamp_ntz by the first fitting shape; impossible dates give null."""
+    """Trimmed text to timestamp_ntz by the accepted shapes; impossible dates give null."""
+    # Only one alternative matches, so concatenating a field's groups picks the matching one.
+    fields = {
+        "y": "${y1}${y2}${y3}${y4}", "m": "${m1}${m2}${m3}${m4}", "d": "${d1}${d2}${d3}${d4}",
+        "H": "${hh}", "M": "${mi}", "S": "${ss}",
+    }
     t = utrim(c)
-    out = None
-    for pattern, fields in DATE_SHAPES:
-        part = {name: F.regexp_extract(t, pattern, i + 1).cast("int") for i, name in enumerate(fields)}
-        ts = F.try_make_timestamp_ntz(part["y"], part["m"], part["d"], part.get("H", F.lit(0)),
-                                      part.get("M", F.lit(0)), part.get("S", F.lit(0)).cast("decimal(8,6)"))
-        hit = t.rlike(pattern)
-        out = F.when(hit, ts) if out is None else out.when(hit, ts)
-    return out
+    rewritten = F.regexp_replace(t, DATE_PATTERN, SEP + SEP.join(fields.values()))
+    parts = F.split(F.substring(rewritten, 2, 1 << 30), SEP, -1)
+
+    def num(i: int) -> Column:
+        return F.coalesce(F.try_element_at(parts, F.lit(i + 1)).try_cast("int"), F.lit(0))
+
+    ts = F.try_make_timestamp_ntz(num(0), num(1), num(2), num(3), num(4), num(5).cast("decimal(8,6)"))
+    return F.when(F.startswith(rewritten, F.lit(SEP)), ts)
 
 
 def parse_amount(c: Column) -> Column:

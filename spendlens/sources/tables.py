@@ -29,3 +29,16 @@ def prepare_ledger(txn: DataFrame) -> DataFrame:
         "category": F.coalesce(F.col("category"), F.lit("Other")),
         "month": month_key("date"),
     })
+
+
+def spread_files(df: DataFrame, key: str) -> DataFrame:
+    """Spread rows that each hold a whole document (an uploaded file, a page) over the cluster.
+
+    A small table of large documents is often one Parquet split, which would parse every
+    document in one task.  When the input has fewer partitions than the cluster's default
+    parallelism it is hash-partitioned by ``key``; larger inputs are left as read.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, key)
+    return df
