@@ -23,6 +23,8 @@ from ..sources.tables import ledger, read_table
 from .stats import exact_quantiles, quantiles_from_counts, value_counts
 
 BY = ("ledger_id",)
+# English weekday names, Monday first.
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
 def _basic_aggs():
@@ -121,6 +123,16 @@ def weekday_pattern(txn: DataFrame, by: Sequence[str] = BY) -> DataFrame:
                     money("_sum").alias("total_amount"), F.col("_n").alias("transaction_count"))
 
 
+def weekday_profile(txn: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """All seven weekdays per ledger, Monday first, with the unrounded mean amount (null for a
+    weekday without spending): the radar-chart form of :func:`weekday_pattern`."""
+    means = txn.groupBy(*by, weekday_index("date").alias("day_index")).agg(
+        (F.sum("amount").cast("double") / F.count(F.lit(1))).alias("avg_amount"))
+    days = F.array(*[F.struct(F.lit(i).alias("day_index"), F.lit(n).alias("day_of_week")) for i, n in enumerate(WEEKDAYS)])
+    grid = txn.select(*by).distinct().select(*by, F.explode(days).alias("_d")).select(*by, "_d.day_index", "_d.day_of_week")
+    return grid.join(means, [*by, "day_index"], "left").select(*by, "day_of_week", F.col("day_index").cast("int"), "avg_amount")
+
+
 def run_weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekday_pattern(ledger(spark, data_dir))
 
@@ -481,6 +493,15 @@ def _top_by_sum(txn: DataFrame, by: Sequence[str], key: str, alias: str) -> Data
     return s.groupBy(*by).agg(F.min_by(key, F.struct((-F.col("_s")).alias("a"), F.col(key).alias("b"))).alias(alias))
 
 
+def report(txn: DataFrame, report_type: str = "Custom Analysis", by: Sequence[str] = BY) -> DataFrame:
+    """A named report: Monthly, Category or Yearly Report, or the one-line Custom Analysis."""
+    reports = {"Monthly Report": monthly_summary, "Category Report": category_summary,
+               "Yearly Report": yearly_summary, "Custom Analysis": ledger_report}
+    if report_type not in reports:
+        raise ValueError(f"report_type must be one of {sorted(reports)}, got {report_type!r}")
+    return reports[report_type](txn, by=by)
+
+
 def ledger_report(txn: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """One line per ledger: total, mean, rows, period and top category and merchant by spending."""
     g = txn.groupBy(*by).agg(*_basic_aggs(), F.min("date").alias("_f"), F.max("date").alias("_l"))

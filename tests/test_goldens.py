@@ -95,3 +95,13 @@ def test_overview_and_shape(spark):
     assert k["daily_average"] == 8.77
     shape = trends.monthly_trend_shape(led).first()
     assert shape["months"] == 3 and shape["shape"] == "volatile"
+
+
+def test_weekday_profile_and_reports(spark):
+    led = golden_ledger(spark)
+    prof = {r["day_of_week"]: r["avg_amount"] for r in summaries.weekday_profile(led).collect()}
+    assert list(prof) and len(prof) == 7 and prof["Sunday"] is not None
+    assert sum(v is None for v in prof.values()) >= 1
+    assert summaries.report(led, "Yearly Report").count() == 1
+    with pytest.raises(ValueError):
+        summaries.report(led, "Weekly Report")
