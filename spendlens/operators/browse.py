@@ -30,10 +30,23 @@ def _order(column: str, ascending: bool) -> list[Column]:
     return [key, *extra, F.col("txn_id").asc()]
 
 
+# Largest n for which Spark applies its per-partition group limit before the shuffle
+# (spark.sql.optimizer.windowGroupLimitThreshold, 1000 by default).
+GROUP_LIMIT_THRESHOLD = 1000
+
+
 def top_rows(df: DataFrame, by: Sequence[str], order: list[Column], n: int, name: str = "rank") -> DataFrame:
-    """The first ``n`` rows per group in ``order``, numbered 1..n."""
-    rn = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return df.withColumn(name, rn).where(F.col(name) <= n)
+    """The first ``n`` rows per group in ``order``, numbered 1..n.
+
+    Up to the group-limit threshold a ``row_number() <= n`` filter lets Spark keep only n rows
+    per group in each map task before the shuffle.  Beyond it (deep pages) the rows are numbered
+    with :func:`number_within_groups`, which spreads a large group over many tasks.
+    """
+    if n <= GROUP_LIMIT_THRESHOLD:
+        rn = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        return df.withColumn(name, rn).where(F.col(name) <= n)
+    numbered = number_within_groups(df, by, order, name)
+    return numbered.where(F.col(name) <= n).withColumn(name, F.col(name).cast("int"))
 
 
 # ---------------------------------------------------------------- queries

@@ -1,6 +1,7 @@
 """Hand-worked results on a small made-up ledger."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens.operators import anomalies, browse, budgets, filters, summaries, trends
 from tests.helpers import golden_ledger
@@ -105,3 +106,14 @@ def test_weekday_profile_and_reports(spark):
     assert summaries.report(led, "Yearly Report").count() == 1
     with pytest.raises(ValueError):
         summaries.report(led, "Weekly Report")
+
+
+def test_deep_pages_use_spread_numbering(spark, sf001):
+    from spendlens.sources.tables import ledger
+    led = ledger(spark, sf001)
+    deep = browse.paginate(led, page=60, page_size=20)
+    shallow = browse.paginate(led, page=2, page_size=20)
+    assert deep.columns == shallow.columns
+    big = led.groupBy("ledger_id").count().orderBy(F.desc("count")).first()
+    expected = max(0, min(20, big["count"] - 59 * 20))
+    assert deep.where(F.col("ledger_id") == big["ledger_id"]).count() == expected
