@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import div_round, mean_money, money
+from ..functions.money import mean_money, money, sql_mean_money
 from ..sources.tables import ledger
 from .filters import as_rows, category_predicate, in_days, search_predicate
 from .ordered import number_within_groups
@@ -78,6 +78,14 @@ def run_top_merchants(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     return top_merchants(ledger(spark, data_dir), n)
 
 
+TOP_MERCHANTS_SQL = f"""
+WITH g AS (SELECT ledger_id, description, sum(amount) AS s, count(*) AS n FROM ledger_txn GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY ledger_id ORDER BY s DESC, description)::INT AS rank FROM g)
+SELECT ledger_id, rank, description, s::DOUBLE AS total_spent, n AS transaction_count,
+       {sql_mean_money('s', 'n')} AS avg_amount FROM r WHERE rank <= 10
+"""
+
+
 def sort_ledger(txn: DataFrame, column: str = "amount", ascending: bool = False, by: Sequence[str] = BY) -> DataFrame:
     """Every row numbered within its ledger by ``column`` (ties: earlier date, smaller txn_id)."""
     numbered = number_within_groups(txn, by, _order(column, ascending))
@@ -118,6 +126,20 @@ def run_paginate(spark: SparkSession, data_dir: str, page: int = 2) -> DataFrame
     return paginate(ledger(spark, data_dir), page)
 
 
+PAGINATE_SQL = f"""
+WITH r AS (SELECT ledger_id, txn_id, date, amount, description, coalesce(category, 'Other') AS category,
+                  row_number() OVER (PARTITION BY ledger_id ORDER BY date, txn_id) AS position,
+                  count(*) OVER (PARTITION BY ledger_id) AS n FROM ledger_txn),
+p AS (SELECT * FROM r WHERE position BETWEEN 21 AND 40)
+SELECT ledger_id, txn_id, date, amount::DOUBLE AS amount, description, category, position,
+       greatest(ceil(n / 20), 1)::BIGINT AS page_count,
+       (sum(amount) OVER (PARTITION BY ledger_id))::DOUBLE AS page_total,
+       {sql_mean_money('sum(amount) OVER (PARTITION BY ledger_id)', 'count(*) OVER (PARTITION BY ledger_id)')} AS page_mean,
+       count(*) OVER (PARTITION BY ledger_id) AS page_rows
+FROM p
+"""
+
+
 def transaction_timeline(txn: DataFrame, category: str | None = "Food", top_n: int = 50, by: Sequence[str] = BY) -> DataFrame:
     """All rows of a category, or each ledger's ``top_n`` largest rows when no category is given."""
     if category is not None:
@@ -150,6 +172,18 @@ def browse_ledger(txn: DataFrame, start: str, end: str, categories: Sequence[str
         F.col("position").cast("long").alias("position"), "filtered_rows", money("_t").alias("filtered_total"))
 
 
+BROWSE_LEDGER_SQL = """
+WITH v AS (SELECT ledger_id, txn_id, date, amount, description, coalesce(category, 'Other') AS category FROM ledger_txn
+           WHERE date >= TIMESTAMP '2024-01-01' AND date < TIMESTAMP '2026-01-01' AND amount BETWEEN 0 AND 100
+             AND regexp_matches(description, '(?i)market')),
+r AS (SELECT *, row_number() OVER (PARTITION BY ledger_id ORDER BY amount DESC, date, txn_id) AS position,
+             count(*) OVER (PARTITION BY ledger_id) AS filtered_rows,
+             (sum(amount) OVER (PARTITION BY ledger_id))::DOUBLE AS filtered_total FROM v)
+SELECT ledger_id, txn_id, date, amount::DOUBLE AS amount, description, category, position, filtered_rows, filtered_total
+FROM r WHERE position <= 20
+"""
+
+
 def run_browse_ledger(spark: SparkSession, data_dir: str, start="2024-01-01", end="2025-12-31", categories=None,
                       low=0, high=100, term="market", column="amount", ascending=False, page=1) -> DataFrame:
     return browse_ledger(ledger(spark, data_dir), start, end, categories, low, high, term, column, ascending, page)

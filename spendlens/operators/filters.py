@@ -95,3 +95,5 @@ WHERE date >= TIMESTAMP '2024-03-01' AND date < TIMESTAMP '2024-04-01'"""
 FILTER_CATEGORIES_SQL = _ROWS_SQL + " FROM ledger_txn WHERE coalesce(category, 'Other') IN ('Food', 'Grocery')"
 
 FILTER_AMOUNTS_SQL = _ROWS_SQL + " FROM ledger_txn WHERE amount BETWEEN 10 AND 50"
+
+SEARCH_DESCRIPTIONS_SQL = _ROWS_SQL + " FROM ledger_txn WHERE regexp_matches(description, '(?i)cafe|超市')"

@@ -582,6 +582,13 @@ def run_filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_domains(ledger(spark, data_dir))
 
 
+FILTER_DOMAINS_SQL = """
+SELECT ledger_id, list(DISTINCT coalesce(category, 'Other') ORDER BY coalesce(category, 'Other')) AS categories,
+       min(date) AS first_date, max(date) AS last_date, min(amount)::DOUBLE AS min_amount, max(amount)::DOUBLE AS max_amount
+FROM ledger_txn GROUP BY 1
+"""
+
+
 def data_quality_report(txn_raw: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Rows, nulls, duplicate rows, date span, amount statistics and commonest categories.
 

@@ -163,6 +163,21 @@ def run_category_forecast(spark: SparkSession, data_dir: str, steps: int = 3) ->
     return category_forecast(ledger(spark, data_dir), steps)
 
 
+CATEGORY_FORECAST_SQL = """
+WITH m AS (SELECT ledger_id, coalesce(category, 'Other') AS category, strftime(date, '%Y-%m') AS month, sum(amount) AS total
+           FROM ledger_txn GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY ledger_id, category ORDER BY month DESC) AS rn FROM m),
+g AS (SELECT ledger_id, category, max(month) AS last_month, sum(total) FILTER (WHERE rn = 3) AS m1,
+             sum(total) FILTER (WHERE rn = 1) AS m3, sum(total) AS s3, count(*) AS k FROM r WHERE rn <= 3 GROUP BY 1, 2)
+SELECT ledger_id, category, step::INT AS step,
+       strftime(CAST(last_month || '-01' AS DATE) + to_months(step::INT), '%Y-%m') AS month,
+       round_even(greatest(s3::DOUBLE / 3 + (m3 - m1)::DOUBLE / 2 * step, 0)::DECIMAL(38,9), 2)::DOUBLE AS predicted,
+       round_even((s3::DOUBLE / 3)::DECIMAL(38,9), 2)::DOUBLE AS historical_avg,
+       round_even(((m3 - m1)::DOUBLE / 2)::DECIMAL(38,9), 2)::DOUBLE AS trend
+FROM g, range(1, 4) AS t(step) WHERE k = 3
+"""
+
+
 def top_categories(txn: DataFrame, n: int = 3, by: Sequence[str] = BY) -> DataFrame:
     """The ``n`` categories with the largest sum per ledger (ties to the smaller name), ranked."""
     s = txn.groupBy(*by, "category").agg(F.sum("amount").alias("_sum"))

@@ -75,6 +75,12 @@ def ledger_merge(txn: DataFrame, target: str, cutoff: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+LEDGER_MERGE_SQL = """
+SELECT DISTINCT ON (txn_id) txn_id, ledger_id, date, amount, description, category, account, type, source, loaded_at
+FROM ledger_txn
+"""
+
+
 def run_ledger_merge(spark: SparkSession, data_dir: str, cutoff: str = "2025-07-01") -> DataFrame:
     target = source_table_path(spark, data_dir, f"ledger-merge-{cutoff}")
     return ledger_merge(read_table(spark, data_dir, "ledger_txn"), target, cutoff)
@@ -107,6 +113,12 @@ def read_exported(spark: SparkSession, target: str) -> DataFrame:
     return df.select("ledger_id", "date", "amount", "description", "category", "account", "type")
 
 
+EXPORT_LEDGER_CSV_SQL = """
+SELECT ledger_id, strftime(date, '%Y-%m-%d %H:%M:%S') AS date, amount::VARCHAR AS amount, description, category, account, type
+FROM ledger_txn
+"""
+
+
 def run_export_ledger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_ledger_csv(read_table(spark, data_dir, "ledger_txn"), source_table_path(spark, data_dir, "export-csv"))
 
@@ -117,6 +129,13 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     return pages.groupBy("url").agg(pick.alias("_p")).select("url", "_p.page_id", "_p.ledger_id", "_p.fetched_at", "_p.html")
 
 
+LATEST_PAGES_SQL = """
+SELECT url, arg_max(page_id, (fetched_at, page_id)) AS page_id, arg_max(ledger_id, (fetched_at, page_id)) AS ledger_id,
+       max(fetched_at) AS fetched_at, arg_max(html, (fetched_at, page_id)) AS html
+FROM stored_pages GROUP BY url
+"""
+
+
 def run_latest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the latest fetch per url into the current-pages table and return that table."""
     current = latest_pages(read_table(spark, data_dir, "stored_pages"))

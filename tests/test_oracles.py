@@ -3,7 +3,7 @@
 import pytest
 
 from spendlens.operators import anomalies, browse, budgets, enrich, filters, summaries, trends
-from spendlens.plans import statements
+from spendlens.plans import ledger_tables, statements
 from tests.oracle import compare, duck_rows
 
 CASES = [
@@ -22,7 +22,10 @@ CASES = [
     (trends, "peak_months"), (anomalies, "zscore_anomalies"), (anomalies, "iqr_outliers"),
     (budgets, "budget_current"), (budgets, "budget_vs_actual"), (budgets, "budget_suggestions"),
     (budgets, "savings_targets"), (budgets, "savings_potential"), (enrich, "calendar_fields"),
-    (enrich, "format_ledger"), (statements, "monthly_statement"),
+    (enrich, "format_ledger"), (statements, "monthly_statement"), (browse, "top_merchants"), (browse, "paginate"),
+    (browse, "browse_ledger"), (filters, "search_descriptions"), (summaries, "filter_domains"),
+    (trends, "category_forecast"), (ledger_tables, "ledger_merge"), (ledger_tables, "export_ledger_csv"),
+    (ledger_tables, "latest_pages"),
 ]
 
 
