@@ -62,7 +62,7 @@ def classify(txn: DataFrame, model_path: str | None = None) -> tuple[DataFrame,
     """Fit on labelled non-holdout rows; predict rows without a category and the holdout rows."""
     model = fit(txn)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     distinct = txn.dropDuplicates(["txn_id"])
     unlabelled = distinct.where(F.col("category").isNull()).select("txn_id", "ledger_id", "description",
                                                                       F.lit(False).alias("holdout"), F.lit(None).cast("string").alias("_truth"))
@@ -80,10 +80,10 @@ def holdout_accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def run_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, save the model beside the other derived tables, report holdout accuracy, predict."""
-    from ..plans.storage import source_table_path
-    out_dir = source_table_path(spark, data_dir, "category-classifier")
-    predictions, _ = classify(read_table(spark, data_dir, "ledger_txn"), os.path.join(out_dir, "model"))
+    """Fit, save the model in a new run folder, record holdout accuracy beside it, and predict."""
+    from ..plans.storage import new_run_folder, source_table_path
+    run = new_run_folder(source_table_path(spark, data_dir, "category-classifier"))
+    predictions, _ = classify(read_table(spark, data_dir, "ledger_txn"), os.path.join(run, "model"))
     predictions = predictions.persist()
-    holdout_accuracy(predictions).write.mode("overwrite").parquet(os.path.join(out_dir, "holdout_accuracy"))
+    holdout_accuracy(predictions).write.mode("errorifexists").parquet(os.path.join(run, "holdout_accuracy"))
     return predictions.drop("_truth")

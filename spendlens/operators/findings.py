@@ -8,8 +8,6 @@ Thresholds are parameters with the usual defaults.
 
 from __future__ import annotations
 
-import os
-import time
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -278,7 +276,7 @@ def run_health_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_all_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute all findings, write them as a new run of the findings table, and return that run."""
-    from ..plans.storage import source_table_path
-    target = os.path.join(source_table_path(spark, data_dir, "findings"), f"run={time.strftime('%Y%m%dT%H%M%S')}-{os.getpid()}")
-    all_findings(ledger(spark, data_dir)).write.mode("overwrite").parquet(target)
+    from ..plans.storage import new_run_folder, source_table_path
+    target = new_run_folder(source_table_path(spark, data_dir, "findings"))
+    all_findings(ledger(spark, data_dir)).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

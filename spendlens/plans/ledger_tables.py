@@ -14,7 +14,7 @@ from ..operators.budgets import resolve_budgets
 from ..operators.cleaning import CLEAN_COLUMNS, clean_records, has, usable, with_roles
 from ..sources.uploads import parse_uploads, records
 from ..sources.tables import read_table
-from .storage import append_missing, read_if_exists, source_table_path, upsert_latest
+from .storage import append_missing, latest_run, new_run_folder, read_if_exists, source_table_path, upsert_latest
 
 UPLOAD_KEY = ("file_id", "row_no")
 
@@ -63,13 +63,13 @@ LEDGER_COLUMNS = ("txn_id", "ledger_id", "date", "amount", "description", "categ
 def ledger_merge(txn: DataFrame, target: str, cutoff: str) -> DataFrame:
     """Create the ledger table from rows loaded before ``cutoff``, then merge later rows on txn_id.
 
-    A known txn_id is left as it is; a new one is inserted.  Rerunning changes nothing.
+    Both steps are key-guarded appends: a known txn_id is left as it is, a new one is inserted,
+    and rerunning or resuming after a stop changes nothing.
     """
     spark = txn.sparkSession
     cut = F.lit(cutoff).cast("timestamp_ntz")
     rows = txn.select(*LEDGER_COLUMNS)
-    if read_if_exists(spark, target) is None:
-        rows.where(F.col("loaded_at") < cut).dropDuplicates(["txn_id"]).write.mode("overwrite").parquet(target)
+    append_missing(rows.where(F.col("loaded_at") < cut).dropDuplicates(["txn_id"]), target, ["txn_id"])
     later = rows.where(F.col("loaded_at") >= cut).dropDuplicates(["txn_id"])
     append_missing(later, target, ["txn_id"])
     return spark.read.parquet(target)
@@ -91,19 +91,28 @@ EXPORT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in
 
 
 def export_ledger_csv(txn: DataFrame, target: str) -> DataFrame:
-    """Write each ledger as CSV with a header under ``ledger_id=<id>``, rows by date then txn_id.
+    """Write each ledger as CSV with a header under ``<run>/ledger_id=<id>``, rows by date then txn_id.
 
     Rows are range-partitioned on (ledger, date, txn_id), so a very large ledger is written by
-    several tasks as consecutive files.  Rerunning overwrites the folders of the ledgers written.
-    Text is kept exactly: no trimming, RFC 4180 quoting, null as an empty field.
+    several tasks as consecutive files.  Each run writes a new ``run=<stamp>`` folder under
+    ``target`` whose ledger folders replace those of earlier runs for readers
+    (:func:`latest_export`); nothing earlier is deleted.  Text is kept exactly: no trimming,
+    RFC 4180 quoting, null as an empty field.
     """
     out = (txn.repartitionByRange("ledger_id", "date", "txn_id").sortWithinPartitions("ledger_id", "date", "txn_id")
            .select("ledger_id", F.date_format("date", "yyyy-MM-dd HH:mm:ss").alias("date"),
                    F.col("amount").cast("string").alias("amount"), "description", "category", "account", "type"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ledger_id")
+    run = new_run_folder(target)
+    (out.write.mode("errorifexists").partitionBy("ledger_id")
      .option("header", True).option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(target))
-    return read_exported(txn.sparkSession, target)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(run))
+    return read_exported(txn.sparkSession, run)
+
+
+def latest_export(spark: SparkSession, target: str) -> DataFrame | None:
+    """The rows of the latest complete export run under ``target``."""
+    run = latest_run(spark, target)
+    return None if run is None else read_exported(spark, run)
 
 
 def read_exported(spark: SparkSession, target: str) -> DataFrame:

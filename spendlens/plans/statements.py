@@ -4,10 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.money import pct_change
 from ..sources.tables import ledger
-from .storage import source_table_path
+from .storage import latest_run, new_run_folder, source_table_path
+
+
+STATEMENT_SCHEMA = T.StructType([
+    T.StructField("ledger_id", T.LongType()), T.StructField("month", T.StringType()), T.StructField("total", T.DoubleType()),
+    T.StructField("transactions", T.LongType()), T.StructField("largest_amount", T.DoubleType()),
+    T.StructField("top_category", T.StringType()), T.StructField("top_merchant", T.StringType()),
+    T.StructField("mom_change", T.DoubleType()),
+])
 
 
 def _top(txn: DataFrame, key: str, alias: str) -> DataFrame:
@@ -30,11 +39,21 @@ def monthly_statement(txn: DataFrame) -> DataFrame:
 
 
 def write_statements(statements: DataFrame, target: str) -> DataFrame:
-    """Write statements partitioned by month; rerunning replaces the months written."""
-    (statements.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target))
-    spark = statements.sparkSession
-    return (spark.read.schema(statements.schema).parquet(target)
-            .select(*statements.columns))
+    """Write statements partitioned by month into a new run folder under ``target`` and return
+    them; the latest complete run is the current set of statements (:func:`latest_statements`)."""
+    run = new_run_folder(target)
+    statements.write.mode("errorifexists").partitionBy("month").parquet(run)
+    return read_statements(statements.sparkSession, run, statements)
+
+
+def read_statements(spark: SparkSession, run: str, like: DataFrame | None = None) -> DataFrame:
+    df = spark.read.schema(STATEMENT_SCHEMA).parquet(run)
+    return df.select(*(like.columns if like is not None else STATEMENT_SCHEMA.names))
+
+
+def latest_statements(spark: SparkSession, target: str) -> DataFrame | None:
+    run = latest_run(spark, target)
+    return None if run is None else read_statements(spark, run)
 
 
 def run_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:

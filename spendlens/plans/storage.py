@@ -1,16 +1,25 @@
-"""Writing ledger tables so that reruns and restarts never double a row.
-
-Tables are plain Parquet folders.  Appends are guarded by an anti join on the table's key, so a
-job that stopped after writing part of its output only adds what is still missing when it runs
-again.  Tables that hold one current row per key are rewritten as numbered snapshots
-(``version=<n>``) and readers take the highest complete one; an interrupted rewrite leaves the
-previous snapshot in force.
+"""Writing ledger tables so that reruns and restarts never double a row, and nothing is deleted.
+
+Tables are plain Parquet folders and jobs only ever add folders or files: they never overwrite
+or remove what an earlier run wrote.
+
+* Appends are guarded by an anti join on the table's key, so a job that stopped after writing
+  part of its output only adds what is still missing when it runs again.
+* Tables that hold one current row per key are written as numbered snapshots
+  (``version=<n>``); readers take the highest complete one, so an interrupted write leaves the
+  previous snapshot in force.
+* Outputs that a rerun replaces as a whole (exports, statements, findings) go to a new
+  ``run=<stamp>`` folder; readers take the latest complete run.
+* Streaming micro-batches go to ``batch_id=<n>/attempt=<id>``; a replayed batch whose earlier
+  attempt completed writes nothing, and readers take one complete attempt per batch.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -62,22 +71,35 @@ def append_missing(df: DataFrame, path: str, keys: Sequence[str], partition_by:
     writer.parquet(path)
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark job finished writing ``path`` (its ``_SUCCESS`` marker exists)."""
+    fs, p, jvm = _fs(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+
+
+def subfolders(spark: SparkSession, path: str, prefix: str) -> list[tuple[str, bool]]:
+    """(name, complete) of the folders in ``path`` whose name starts with ``prefix``, sorted."""
+    fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):
         return []
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
+        if status.isDirectory() and name.startswith(prefix):
+            out.append((name, fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))))
     return sorted(out)
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n, done in subfolders(spark, path, "version=") if done)
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
     """The highest complete snapshot of a snapshot table, or None."""
     versions = _versions(spark, path)
@@ -93,13 +115,43 @@ def upsert_latest(df: DataFrame, path: str, keys: Sequence[str], order: Sequence
     the same input writes an identical snapshot.
     """
     spark = df.sparkSession
-    versions = _versions(spark, path)
     current = read_snapshot(spark, path)
     merged = df if current is None else current.select(*df.columns).unionByName(df)
     cols = df.columns
     order_key = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
     latest = (merged.groupBy(*keys).agg(F.max_by(F.struct(*cols), order_key).alias("_row")).select("_row.*"))
-    nxt = (versions[-1] + 1) if versions else 0
-    target = os.path.join(path, f"version={nxt}")
-    latest.write.mode("overwrite").parquet(target)
+    taken = [int(n.split("=", 1)[1]) for n, _ in subfolders(spark, path, "version=")]
+    target = os.path.join(path, f"version={max(taken) + 1 if taken else 0}")
+    latest.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def new_run_folder(base: str) -> str:
+    """A fresh ``run=<stamp>-<id>`` folder under ``base``; later runs sort after earlier ones."""
+    return os.path.join(base, f"run={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_run(spark: SparkSession, base: str) -> str | None:
+    runs = [n for n, done in subfolders(spark, base, "run=") if done]
+    return os.path.join(base, runs[-1]) if runs else None
+
+
+def write_batch_once(df: DataFrame, target: str, batch_id: int) -> None:
+    """Write a micro-batch unless an earlier attempt of the same batch completed."""
+    spark = df.sparkSession
+    base = os.path.join(target, f"batch_id={batch_id}")
+    if any(done for _, done in subfolders(spark, base, "attempt=")):
+        return
+    df.write.mode("errorifexists").parquet(os.path.join(base, f"attempt={uuid.uuid4().hex}"))
+
+
+def read_batches(spark: SparkSession, target: str) -> DataFrame | None:
+    """One complete attempt per micro-batch (the first in name order), with a ``batch_id`` column."""
+    paths = []
+    for batch, _ in subfolders(spark, target, "batch_id="):
+        done = [n for n, ok in subfolders(spark, os.path.join(target, batch), "attempt=") if ok]
+        if done:
+            paths.append(os.path.join(target, batch, done[0]))
+    if not paths:
+        return None
+    return spark.read.option("basePath", target).parquet(*paths).drop("attempt")

@@ -1,9 +1,10 @@
 """Structured Streaming jobs over landing folders of Parquet files.
 
 Each job reads new files in arrival order, keeps its progress and state in a checkpoint folder,
-and writes every micro-batch with ``foreachBatch`` into its own ``batch_id=<n>`` folder using
-overwrite.  A batch replayed after a stop is recomputed from the same offsets and state
-version and replaces its own folder, so a restart at any point neither loses nor doubles rows.
+and writes every micro-batch with ``foreachBatch`` into ``batch_id=<n>/attempt=<id>``.  A batch
+replayed after a stop is recomputed from the same offsets and state version; if an earlier
+attempt of it completed, the replay writes nothing, and readers take one complete attempt per
+batch, so a restart at any point neither loses nor doubles rows and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from ..functions.calendar import day_of
 from ..functions.money import money
 from ..functions.rules import load_rules
 from ..operators.cleaning import clean_records, has, usable, with_roles
+from ..plans.storage import read_batches, write_batch_once
 from ..session import checkpoint_dir
 from ..sources.uploads import parse_uploads, records
 
@@ -50,10 +52,6 @@ def read_landing(spark: SparkSession, landing: str, schema: T.StructType, files_
     return reader.parquet(landing)
 
 
-def _batch_path(target: str, batch_id: int) -> str:
-    return os.path.join(target, f"batch_id={batch_id}")
-
-
 def _run(builder) -> StreamingQuery:
     """Process everything available now, in as many batches as the source limits allow, then stop."""
     query = builder.trigger(availableNow=True).start()
@@ -61,9 +59,10 @@ def _run(builder) -> StreamingQuery:
     return query
 
 
-def read_batches(spark: SparkSession, target: str) -> DataFrame:
-    """All rows written by a stream, without the batch column."""
-    return spark.read.parquet(target).drop("batch_id")
+def read_stream_output(spark: SparkSession, target: str) -> DataFrame | None:
+    """All rows written by a stream (one complete attempt per batch), without the batch column."""
+    out = read_batches(spark, target)
+    return None if out is None else out.drop("batch_id")
 
 
 # ---------------------------------------------------------------- ledger ingest
@@ -77,14 +76,14 @@ def start_ledger_ingest(spark: SparkSession, landing: str, target: str, files_pe
     rows = read_landing(spark, landing, LEDGER_SCHEMA, files_per_batch).dropDuplicates(["txn_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(target, batch_id))
+        write_batch_once(batch, target, batch_id)
 
     builder = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint or stream_checkpoint(spark, target))
     return _run(builder)
 
 
 def ingested_ledger(spark: SparkSession, target: str) -> DataFrame:
-    return read_batches(spark, target).select(*[f.name for f in LEDGER_SCHEMA.fields])
+    return read_stream_output(spark, target).select(*[f.name for f in LEDGER_SCHEMA.fields])
 
 
 # ---------------------------------------------------------------- daily totals
@@ -101,7 +100,7 @@ def start_daily_totals(spark: SparkSession, landing: str, target: str, files_per
         F.sum("amount").alias("total"), F.count(F.lit(1)).alias("txn_count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(target, batch_id))
+        write_batch_once(batch, target, batch_id)
 
     builder = (totals.writeStream.outputMode("update").foreachBatch(write)
                .option("checkpointLocation", checkpoint or stream_checkpoint(spark, target)))
@@ -110,7 +109,7 @@ def start_daily_totals(spark: SparkSession, landing: str, target: str, files_per
 
 def daily_totals_table(spark: SparkSession, target: str) -> DataFrame:
     """Current totals: the latest written update of each (ledger, day)."""
-    updates = spark.read.parquet(target)
+    updates = read_batches(spark, target)
     latest = updates.groupBy("ledger_id", "day").agg(
         F.max_by(F.struct("total", "txn_count"), F.col("batch_id")).alias("_u"))
     return latest.select("ledger_id", "day", money("_u.total").alias("total_amount"), F.col("_u.txn_count").alias("txn_count"))
@@ -127,19 +126,19 @@ def start_upload_ingest(spark: SparkSession, landing: str, root: str, rules: Dat
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_uploads(batch).persist()
         cleaned = clean_records(with_roles(records(parsed)), compiled, as_of).persist()
-        cleaned.where(F.col("_reason").isNull()).select(
+        write_batch_once(cleaned.where(F.col("_reason").isNull()).select(
             "file_id", "row_no", "ledger_id", "date", "amount", "description", "category", "account", "type",
-        ).write.mode("overwrite").parquet(_batch_path(os.path.join(root, "ledger"), batch_id))
-        cleaned.where(F.col("_reason").isNotNull()).select(
+        ), os.path.join(root, "ledger"), batch_id)
+        write_batch_once(cleaned.where(F.col("_reason").isNotNull()).select(
             "file_id", "row_no", "ledger_id", F.col("_reason").alias("reason"),
             F.map_from_arrays("headers", F.slice("values", 1, F.size("headers"))).alias("cells"),
-        ).write.mode("overwrite").parquet(_batch_path(os.path.join(root, "quarantine"), batch_id))
+        ), os.path.join(root, "quarantine"), batch_id)
         cleaned.unpersist()
         heads = with_roles(parsed.where(F.col("row_no") == -1))
         reason = F.concat_ws(" and ", F.array_compact(F.array(
             F.when(~has("amount"), F.lit("no amount column")), F.when(~has("description"), F.lit("no description column")))))
-        heads.where(~usable()).select("file_id", "ledger_id", reason.alias("reason")).write.mode("overwrite").parquet(
-            _batch_path(os.path.join(root, "rejected"), batch_id))
+        write_batch_once(heads.where(~usable()).select("file_id", "ledger_id", reason.alias("reason")),
+                         os.path.join(root, "rejected"), batch_id)
         parsed.unpersist()
 
     builder = files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint or stream_checkpoint(spark, root))
@@ -147,4 +146,4 @@ def start_upload_ingest(spark: SparkSession, landing: str, root: str, rules: Dat
 
 
 def ingested_uploads(spark: SparkSession, root: str) -> DataFrame:
-    return read_batches(spark, os.path.join(root, "ledger"))
+    return read_stream_output(spark, os.path.join(root, "ledger"))

@@ -45,7 +45,11 @@ def test_export_round_trip_keeps_text_exact(spark, tmp_path):
     got = sorted((r["ledger_id"], r["date"], r["amount"], r["description"], r["category"]) for r in out.collect())
     assert got == [(5, "2024-01-01 10:00:00", "1234.50", ' Cafe, "Blue"\nNorth ', None),
                    (5, "2024-01-02 00:00:00", "0.00", "Tea", "Food")]
-    assert os.path.isdir(str(tmp_path / "csv" / "ledger_id=5"))
+    runs = [d for d in os.listdir(str(tmp_path / "csv")) if d.startswith("run=")]
+    assert len(runs) == 1 and os.path.isdir(str(tmp_path / "csv" / runs[0] / "ledger_id=5"))
+    again = ledger_tables.export_ledger_csv(df, str(tmp_path / "csv"))
+    assert again.count() == 2 and len(os.listdir(str(tmp_path / "csv"))) >= 2
+    assert ledger_tables.latest_export(spark, str(tmp_path / "csv")).count() == 2
 
 
 def test_snapshot_upsert_is_stable(spark, sf001, tmp_path):
@@ -83,7 +87,9 @@ def test_statements_written_by_month(spark, sf001, tmp_path):
     led = ledger(spark, sf001)
     out = statements.write_statements(statements.monthly_statement(led), str(tmp_path / "st"))
     assert out.count() == led.select("ledger_id", "month").distinct().count()
-    assert any(name.startswith("month=") for name in os.listdir(str(tmp_path / "st")))
+    runs = [d for d in os.listdir(str(tmp_path / "st")) if d.startswith("run=")]
+    assert any(name.startswith("month=") for name in os.listdir(str(tmp_path / "st" / runs[0])))
+    assert statements.latest_statements(spark, str(tmp_path / "st")).count() == out.count()
 
 
 def test_classifier_holdout_accuracy(spark, sf001):
