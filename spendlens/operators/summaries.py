@@ -403,7 +403,7 @@ def run_approx_category_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return approx_category_quantiles(ledger(spark, data_dir))
 
 
-def approx_merchant_counts(txn: DataFrame, rsd: float = 0.01, by: Sequence[str] = BY) -> DataFrame:
+def approx_merchant_counts(txn: DataFrame, rsd: float = 0.013, by: Sequence[str] = BY) -> DataFrame:
     """HyperLogLog++ estimates of distinct merchants (exact text) and active days; exact row count."""
     return txn.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
