@@ -17,15 +17,31 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Starting points for a large cluster (hundreds of executors, tens of terabytes per job):
+# many shuffle partitions that adaptive execution coalesces to about 256 MB each, 256 MB scan
+# splits, broadcasts of measured sides up to 64 MB, and skew splitting of partitions above
+# 512 MB.  Tune to the cluster; the jobs do not depend on these values for correctness.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+}
+
 TABLES_DIR_KEY = "spendlens.tables.dir"
 
 
-def build_session(master: str | None = None, app_name: str = "spendlens", conf: dict | None = None) -> SparkSession:
-    """Create or get a session with the recommended settings plus any overrides."""
+def build_session(master: str | None = None, app_name: str = "spendlens", conf: dict | None = None,
+                  large_cluster: bool = False) -> SparkSession:
+    """Create or get a session with the recommended settings (and the large-cluster ones when
+    asked) plus any overrides."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    base = {**RECOMMENDED_CONF, **(LARGE_CLUSTER_CONF if large_cluster else {})}
+    for key, value in {**base, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
