@@ -159,3 +159,12 @@ def test_categorize_matches_python_regex(spark, sf001):
     got = txn.select("description", categorize_expr(F.col("description"), rules).alias("c")).collect()
     mismatches = [(r["description"], r["c"]) for r in got if _py_category(r["description"], rules) != r["c"]]
     assert not mismatches, mismatches[:5]
+
+
+def test_nested_and_unclosed_tables():
+    from spendlens.functions.html_text import read_page
+    nested = read_page("<table><tr><td>a</td><td><table><tr><td>x</td><td>y</td></tr></table></td><td>c</td></tr>"
+                       "<tr><td>d</td></tr></table>")
+    assert nested.tables == [[["a", "xy", "c"], ["d"]], [["x", "y"]]]
+    loose = read_page("<table><tr><td>1<td>2<tr><td>3</table><p>after")
+    assert loose.tables == [[["1", "2"], ["3"]]] and loose.lines == ["1 2", "3", "after"]
