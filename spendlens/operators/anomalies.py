@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import ledger
+from .grouping import attach
 from .stats import exact_quantiles
 
 BY = ("ledger_id",)
@@ -22,7 +23,7 @@ def zscore_anomalies(txn: DataFrame, threshold: float = 2.0, by: Sequence[str] =
     stats = txn.groupBy(*by).agg((F.sum("amount").cast("double") / F.count(F.lit(1))).alias("_mean"),
                                  F.stddev_samp("amount").alias("_std")).where(F.col("_std") > 0)
     z = (F.col("amount").cast("double") - F.col("_mean")) / F.col("_std")
-    return (txn.join(stats, list(by)).withColumn("amount_zscore", z).where(F.abs("amount_zscore") > threshold)
+    return (attach(txn, stats, by).withColumn("amount_zscore", z).where(F.abs("amount_zscore") > threshold)
             .select(*by, "txn_id", "date", "description", F.col("amount").cast("double").alias("amount"), "category",
                     "amount_zscore"))
 
@@ -47,7 +48,7 @@ def iqr_thresholds(txn: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 def iqr_outliers(txn: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Rows above their ledger's upper interquartile fence, with that threshold."""
-    return (txn.join(iqr_thresholds(txn, by), list(by)).where(F.col("amount") > F.col("_fence"))
+    return (attach(txn, iqr_thresholds(txn, by), by).where(F.col("amount") > F.col("_fence"))
             .select(*by, "txn_id", "date", "description", F.col("amount").cast("double").alias("amount"), "category",
                     F.col("_fence").cast("double").alias("threshold")))
 

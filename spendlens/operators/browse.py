@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.money import mean_money, money, sql_mean_money
 from ..sources.tables import ledger
 from .filters import as_rows, category_predicate, in_days, search_predicate
+from .grouping import attach
 from .ordered import number_within_groups
 
 BY = ("ledger_id",)
@@ -114,7 +115,7 @@ def paginate(txn: DataFrame, page: int = 1, page_size: int = PAGE_SIZE, by: Sequ
     rows = top_rows(txn, by, [F.col("date").asc(), F.col("txn_id").asc()], hi, "position").where(F.col("position") >= lo)
     w = Window.partitionBy(*by)
     page_count = F.greatest(F.ceil(F.col("_rows") / page_size), F.lit(1)).cast("long")
-    return rows.join(counts, list(by)).select(
+    return attach(rows, counts, by).select(
         *by, "txn_id", "date", F.col("amount").cast("double").alias("amount"), "description", "category",
         F.col("position").cast("long").alias("position"), page_count.alias("page_count"),
         money(F.sum("amount").over(w)).alias("page_total"),
@@ -167,7 +168,7 @@ def browse_ledger(txn: DataFrame, start: str, end: str, categories: Sequence[str
     lo, hi = (page - 1) * page_size + 1, page * page_size
     stats = v.groupBy(*by).agg(F.count(F.lit(1)).alias("filtered_rows"), F.sum("amount").alias("_t"))
     rows = top_rows(v, by, _order(column, ascending), hi, "position").where(F.col("position") >= lo)
-    return rows.join(stats, list(by)).select(
+    return attach(rows, stats, by).select(
         *by, "txn_id", "date", F.col("amount").cast("double").alias("amount"), "description", "category",
         F.col("position").cast("long").alias("position"), "filtered_rows", money("_t").alias("filtered_total"))
 

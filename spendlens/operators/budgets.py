@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import day_start
 from ..functions.money import div_round, money, sql_round
 from ..sources.tables import ledger, read_table
+from .grouping import attach
 from .summaries import ledger_months
 
 BY = ("ledger_id",)
@@ -114,7 +115,7 @@ SELECT ledger_id, category, actual::DOUBLE AS actual, budget::DOUBLE AS budget,
 def budget_suggestions(txn: DataFrame, uplift: float = 1.1, by: Sequence[str] = BY) -> DataFrame:
     """Average monthly spending per category over observed months, plus ten percent."""
     s = txn.groupBy(*by, "category").agg(F.sum("amount").alias("_s"))
-    return s.join(ledger_months(txn, by), list(by)).select(
+    return attach(s, ledger_months(txn, by), by).select(
         *by, "category", div_round(F.col("_s") * F.lit(uplift).cast("decimal(10,4)"), F.col("months")).alias("suggested_budget"))
 
 

@@ -20,6 +20,7 @@ from ..functions.calendar import (
 )
 from ..functions.money import div_round, mean_money, money, pct_change, round1, round2, sql_mean_money, sql_round
 from ..sources.tables import ledger, read_table
+from .grouping import attach
 from .stats import exact_quantiles, quantiles_from_counts, value_counts
 
 BY = ("ledger_id",)
@@ -277,7 +278,10 @@ def month_category_pivot(txn: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     cells = txn.groupBy(*by, "month", "category").agg(F.sum("amount").alias("_sum"))
     months = cells.select(*by, "month").distinct()
     cats = cells.select(*by, "category").distinct()
-    grid = months.join(cats, list(by))
+    if by:
+        grid = months.join(cats, list(by))
+    else:
+        grid = months.withColumn("category", F.explode(cats.agg(F.collect_list("category")).scalar()))
     return (grid.join(cells, [*by, "month", "category"], "left")
             .select(*by, "month", "category", F.coalesce(money("_sum"), F.lit(0.0)).alias("amount")))
 
@@ -332,7 +336,7 @@ def amount_histogram(txn: DataFrame, bins: int = 50, by: Sequence[str] = BY) ->
     width = (F.col("_hi") - F.col("_lo")) / bins
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col("amount") - F.col("_lo")) / width) + 1, F.lit(bins))).cast("int")
-    binned = (counts.join(bounds, list(by)).withColumn("bin", b)
+    binned = (attach(counts, bounds, by).withColumn("bin", b)
               .groupBy(*by, "bin", "_lo", "_hi").agg(F.sum("_count").alias("count")))
     lower = F.col("_lo") + (F.col("bin") - 1) * width
     return binned.select(*by, "bin", lower.alias("lower"), (lower + width).alias("upper"), "count")
@@ -446,7 +450,7 @@ def small_purchases(txn: DataFrame, limit: float = 20, min_count: int = 10, min_
     small = (txn.where(F.col("amount") < limit).groupBy(*by, "category")
              .agg(F.count(F.lit(1)).alias("small_count"), F.sum("amount").alias("_sum"))
              .where((F.col("small_count") >= min_count) & (F.col("_sum") > min_total)))
-    return small.join(months, list(by)).select(
+    return attach(small, months, by).select(
         *by, "category", "small_count", money("_sum").alias("small_total"),
         div_round(F.col("_sum"), F.col("months")).alias("monthly_cost"))
 
@@ -508,7 +512,7 @@ def ledger_report(txn: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     top_c = _top_by_sum(txn, by, "category", "top_category")
     top_m = _top_by_sum(txn, by, "description", "top_merchant")
     period = F.concat(F.date_format("_f", "yyyy-MM-dd"), F.lit(" to "), F.date_format("_l", "yyyy-MM-dd"))
-    return (g.join(top_c, list(by)).join(top_m, list(by))
+    return (attach(attach(g, top_c, by), top_m, by)
             .select(*by, money("_sum").alias("total"), mean_money(F.col("_sum"), F.col("_n")).alias("mean"),
                     F.col("_n").alias("rows"), period.alias("period"), "top_category", "top_merchant"))
 
@@ -609,7 +613,7 @@ def data_quality_report(txn_raw: DataFrame, by: Sequence[str] = BY) -> DataFrame
     top = cat_counts.groupBy(*by).agg(
         F.slice(F.sort_array(F.collect_list(F.struct((-F.col("_c")).alias("k"), F.col("category").alias("category")))), 1, 5)
         .alias("_top"))
-    out = (base.join(distinct_rows, list(by)).join(med, list(by), "left").join(top, list(by), "left"))
+    out = (attach(attach(attach(base, distinct_rows, by), med, by, "left"), top, by, "left"))
     return out.select(
         *by, "rows", "null_category", "null_account", (F.col("rows") - F.col("_distinct")).alias("duplicate_rows"),
         "first_date", "last_date", whole_days(F.col("first_date"), F.col("last_date")).cast("long").alias("span_days"),

@@ -75,6 +75,19 @@ def test_one_ledger_alone_equals_all_ledgers(spark, sf001):
         assert alone.exceptAll(together).count() == 0 and together.exceptAll(alone).count() == 0
 
 
+def test_single_ledger_mode_without_keys(spark, sf001):
+    from spendlens.operators import anomalies, browse, budgets
+    led = ledger(spark, sf001)
+    one = led.select("ledger_id").first()[0]
+    alone_rows = led.where(F.col("ledger_id") == one)
+    for fn in (summaries.monthly_summary, summaries.amount_histogram, summaries.ledger_report, summaries.month_category_pivot,
+               anomalies.zscore_anomalies, anomalies.iqr_outliers, browse.paginate, budgets.budget_suggestions,
+               trends.category_forecast):
+        alone = fn(alone_rows, by=())
+        together = fn(led).where(F.col("ledger_id") == one).drop("ledger_id").select(*alone.columns)
+        assert alone.exceptAll(together).count() == 0 and together.exceptAll(alone).count() == 0, fn.__name__
+
+
 def test_totals_agree_across_grains(spark, sf001):
     led = ledger(spark, sf001)
     monthly = summaries.monthly_summary(led).groupBy("ledger_id").agg(F.sum("total_amount").alias("m"))
