@@ -338,8 +338,9 @@ def amount_histogram(txn: DataFrame, bins: int = 50, by: Sequence[str] = BY) ->
         F.least(F.floor((F.col("amount") - F.col("_lo")) / width) + 1, F.lit(bins))).cast("int")
     binned = (attach(counts, bounds, by).withColumn("bin", b)
               .groupBy(*by, "bin", "_lo", "_hi").agg(F.sum("_count").alias("count")))
-    lower = F.col("_lo") + (F.col("bin") - 1) * width
-    return binned.select(*by, "bin", lower.alias("lower"), (lower + width).alias("upper"), "count")
+    lo_d, width_d = F.col("_lo").cast("double"), (F.col("_hi").cast("double") - F.col("_lo").cast("double")) / bins
+    lower = lo_d + (F.col("bin") - 1) * width_d
+    return binned.select(*by, "bin", lower.alias("lower"), (lower + width_d).alias("upper"), "count")
 
 
 def run_amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
