@@ -38,9 +38,14 @@ def build_pipeline(num_features: int = 1 << 18) -> Pipeline:
     return Pipeline(stages=[text, words, chars, grams, merge, tf, idf, label, nb])
 
 
+def distinct_rows(txn: DataFrame) -> DataFrame:
+    """One row per txn_id (rows sharing a txn_id are identical copies)."""
+    return txn.select("txn_id", "ledger_id", "description", "category").distinct()
+
+
 def training_rows(txn: DataFrame) -> DataFrame:
     """Distinct transactions with one of the eight labels, marked holdout when txn_id % 10 == 0."""
-    rows = txn.dropDuplicates(["txn_id"]).where(F.col("category").isin(*LABELS))
+    rows = distinct_rows(txn).where(F.col("category").isin(*LABELS))
     return rows.withColumn("holdout", F.pmod(F.col("txn_id"), F.lit(HOLDOUT_MODULUS)) == 0)
 
 
@@ -63,7 +68,7 @@ def classify(txn: DataFrame, model_path: str | None = None) -> tuple[DataFrame,
     model = fit(txn)
     if model_path:
         model.write().save(model_path)
-    distinct = txn.dropDuplicates(["txn_id"])
+    distinct = distinct_rows(txn)
     unlabelled = distinct.where(F.col("category").isNull()).select("txn_id", "ledger_id", "description",
                                                                       F.lit(False).alias("holdout"), F.lit(None).cast("string").alias("_truth"))
     held = training_rows(txn).where("holdout").select("txn_id", "ledger_id", "description", "holdout",

@@ -1,7 +1,8 @@
 """Per-transaction projections: rule categories, calendar fields and export formatting.
 
-These are narrow (no shuffle) except for keeping one row per ``txn_id``, which is a hash
-de-duplication on a well-spread key.
+These are narrow (no shuffle) except for keeping one row per ``txn_id``.  Rows that share a
+txn_id are identical copies, so that is a ``distinct`` over the few output columns: a hash
+aggregate on a well-spread key, with no sort and no row-wide buffers.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from ..sources.tables import read_table
 def categorize(txn: DataFrame, rules: DataFrame) -> DataFrame:
     """The rule category of each distinct transaction; the stored category is ignored."""
     expr = categorize_expr(F.col("description"), load_rules(rules))
-    return txn.dropDuplicates(["txn_id"]).select("txn_id", "description", expr.alias("rule_category"))
+    return txn.select("txn_id", "description", expr.alias("rule_category")).distinct()
 
 
 def run_categorize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +28,10 @@ def run_categorize(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_fields(txn: DataFrame) -> DataFrame:
     """Year, quarter, month, month name, weekday, Monday week start, hour and season."""
     d = F.col("date")
-    return txn.dropDuplicates(["txn_id"]).select(
+    return txn.select(
         "txn_id", F.year(d).alias("year"), F.quarter(d).alias("quarter"), month_key(d).alias("month"),
         month_name(d).alias("month_name"), weekday_name(d).alias("weekday"), week_start(d).alias("week_start"),
-        F.hour(d).alias("hour"), season(d).alias("season"))
+        F.hour(d).alias("hour"), season(d).alias("season")).distinct()
 
 
 def run_calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +55,9 @@ def dollars(amount) -> F.Column:
 
 def format_ledger(txn: DataFrame) -> DataFrame:
     """Export view: the date as yyyy-MM-dd and the amount in dollars; other columns unchanged."""
-    return txn.dropDuplicates(["txn_id"]).select(
+    return txn.select(
         "txn_id", "ledger_id", F.date_format("date", "yyyy-MM-dd").alias("date_text"),
-        dollars(F.col("amount")).alias("amount_text"), "description", "category")
+        dollars(F.col("amount")).alias("amount_text"), "description", "category").distinct()
 
 
 def run_format_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

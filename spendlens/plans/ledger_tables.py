@@ -69,8 +69,9 @@ def ledger_merge(txn: DataFrame, target: str, cutoff: str) -> DataFrame:
     spark = txn.sparkSession
     cut = F.lit(cutoff).cast("timestamp_ntz")
     rows = txn.select(*LEDGER_COLUMNS)
-    append_missing(rows.where(F.col("loaded_at") < cut).dropDuplicates(["txn_id"]), target, ["txn_id"])
-    later = rows.where(F.col("loaded_at") >= cut).dropDuplicates(["txn_id"])
+    # Rows sharing a txn_id are identical copies, so a distinct keeps one per txn_id.
+    append_missing(rows.where(F.col("loaded_at") < cut).distinct(), target, ["txn_id"])
+    later = rows.where(F.col("loaded_at") >= cut).distinct()
     append_missing(later, target, ["txn_id"])
     return spark.read.parquet(target)
 

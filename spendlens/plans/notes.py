@@ -14,8 +14,9 @@ NOTE_KEY = ("note_id", "line_no")
 
 
 def distinct_lines(memo: DataFrame) -> DataFrame:
-    """One row per (note_id, line_no); repeated lines are identical copies."""
-    return memo.dropDuplicates(list(NOTE_KEY))
+    """One row per (note_id, line_no); repeated lines are identical copies, so a distinct
+    (a hash aggregate) keeps one of each."""
+    return memo.select("note_id", "line_no", "ledger_id", "line").distinct()
 
 
 def run_parse_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
