@@ -21,6 +21,13 @@ def round2(c: Column) -> Column:
     return F.bround(c, 2)
 
 
+def round_measured(c: Column, scale: int = 2) -> Column:
+    """Round a computed double (a standard deviation, say) half to even after dropping binary
+    noise below 1e-9, so a value that is mathematically a tie such as 15.245 rounds to even
+    whichever way floating-point error nudged it."""
+    return F.bround(c.cast("decimal(38,9)"), scale).cast("double")
+
+
 def round1(c: Column) -> Column:
     return F.bround(c, 1)
 

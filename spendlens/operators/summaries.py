@@ -18,7 +18,7 @@ from ..functions.calendar import (
     day_of, month_abbrev, month_name, next_day_start, day_start, season, season_order,
     weekday_index, weekday_name, whole_days,
 )
-from ..functions.money import div_round, mean_money, money, pct_change, round1, round2, sql_mean_money, sql_round
+from ..functions.money import div_round, mean_money, money, pct_change, round1, round2, round_measured, sql_mean_money, sql_round
 from ..sources.tables import ledger, read_table
 from .grouping import attach
 from .stats import exact_quantiles, quantiles_from_counts, value_counts
@@ -76,7 +76,7 @@ def category_summary(txn: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     med = exact_quantiles(txn, keys, "amount", {"median": 0.5}).drop("_n")
     ledger_sum = F.sum("_sum").over(Window.partitionBy(*by))
     avg_r = mean_money(F.col("_sum"), F.col("_n"))
-    std_r = round2(F.col("_std"))
+    std_r = round_measured(F.col("_std"))
     return (
         agg.join(med, keys, "left")
         .select(
@@ -89,7 +89,7 @@ def category_summary(txn: DataFrame, by: Sequence[str] = BY) -> DataFrame:
             money("_max").alias("max_amount"),
             money("median").alias("median_amount"),
             F.when(ledger_sum != 0, div_round(F.col("_sum") * 100, ledger_sum, 1)).alias("percentage"),
-            F.when(std_r.isNotNull() & (avg_r != 0), round2(std_r / avg_r)).alias("coefficient_of_variation"),
+            F.when(std_r.isNotNull() & (avg_r != 0), div_round(std_r.cast("decimal(18,2)"), avg_r)).alias("coefficient_of_variation"),
         )
     )
 
@@ -109,7 +109,7 @@ r AS (SELECT *, {sql_mean_money('s', 'n')} AS avg_r, {sql_round('sd')} AS sd_r,
 SELECT ledger_id, category, s::DOUBLE AS amount, avg_r AS avg_amount, n AS count, sd_r AS std_amount,
        mn::DOUBLE AS min_amount, mx::DOUBLE AS max_amount, round_even(med::DECIMAL(18,3), 2)::DOUBLE AS median_amount,
        CASE WHEN ls <> 0 THEN {sql_round('s::DOUBLE * 100 / ls::DOUBLE', 1)} END AS percentage,
-       CASE WHEN sd_r IS NOT NULL AND avg_r <> 0 THEN round_even(sd_r / avg_r, 2) END AS coefficient_of_variation
+       CASE WHEN sd_r IS NOT NULL AND avg_r <> 0 THEN {sql_round('sd_r / avg_r')} END AS coefficient_of_variation
 FROM r
 """
 
@@ -670,13 +670,13 @@ def category_metrics(txn: DataFrame, start: str, end: str, categories: Sequence[
                              F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     w = Window.partitionBy(*by)
     vt, vr = F.sum("_sum").over(w), F.sum("_n").over(w)
-    avg_r, std_r = mean_money(F.col("_sum"), F.col("_n")), round2(F.col("_std"))
+    avg_r, std_r = mean_money(F.col("_sum"), F.col("_n")), round_measured(F.col("_std"))
     return g.select(
         *keys, money("_sum").alias("total"), avg_r.alias("avg"), F.col("_n").alias("count"), std_r.alias("std"),
         money("_mn").alias("min"), money("_mx").alias("max"), "first_date", "last_date",
         F.when(vt != 0, div_round(F.col("_sum") * 100, vt, 1)).alias("percentage"),
         div_round(F.col("_n") * 100, vr, 1).alias("frequency"),
-        F.when(std_r.isNotNull() & (avg_r != 0), round2(std_r / avg_r)).alias("consistency"),
+        F.when(std_r.isNotNull() & (avg_r != 0), div_round(std_r.cast("decimal(18,2)"), avg_r)).alias("consistency"),
         money(vt).alias("view_total"), vr.cast("long").alias("view_rows"), F.count(F.lit(1)).over(w).alias("view_categories"),
         whole_days(F.min("first_date").over(w), F.max("last_date").over(w)).cast("long").alias("span_days"))
 
@@ -698,7 +698,7 @@ r AS (SELECT *, {sql_mean_money('s', 'n')} AS avg_r, {sql_round('sd')} AS sd_r,
 SELECT ledger_id, category, s::DOUBLE AS total, avg_r AS avg, n AS count, sd_r AS std, mn::DOUBLE AS min, mx::DOUBLE AS max,
        first_date, last_date, CASE WHEN vt <> 0 THEN {sql_round('s::DOUBLE * 100 / vt::DOUBLE', 1)} END AS percentage,
        {sql_round('n * 100.0 / vr', 1)} AS frequency,
-       CASE WHEN sd_r IS NOT NULL AND avg_r <> 0 THEN round_even(sd_r / avg_r, 2) END AS consistency,
+       CASE WHEN sd_r IS NOT NULL AND avg_r <> 0 THEN {sql_round('sd_r / avg_r')} END AS consistency,
        vt::DOUBLE AS view_total, vr::BIGINT AS view_rows, vc AS view_categories, {sql_whole_days('vf', 'vl')} AS span_days
 FROM r
 """
@@ -726,7 +726,7 @@ def category_calculator(txn: DataFrame, start: str, end: str, low: float, high:
     elif measure == "count":
         value = F.col("_n")
     else:
-        value = round2(F.col("_std"))
+        value = round_measured(F.col("_std"))
     # Rounded values are decimals so that the footer sums them exactly.
     value = value.cast("decimal(28,2)")
     w = Window.partitionBy(*by)
@@ -750,7 +750,7 @@ g AS (SELECT ledger_id, category, round_even(quantile_cont(amount::DOUBLE, 0.5):
              min(date) AS first_date, max(date) AS last_date FROM v GROUP BY 1, 2)
 SELECT ledger_id, category, value::DOUBLE AS value, row_count, first_date, last_date,
        (sum(value) OVER (PARTITION BY ledger_id))::DOUBLE AS footer_sum,
-       round_even(avg(value::DECIMAL(18,2)) OVER (PARTITION BY ledger_id), 2)::DOUBLE AS footer_mean,
+       round_even((sum(value) OVER (PARTITION BY ledger_id)::DOUBLE / count(*) OVER (PARTITION BY ledger_id))::DECIMAL(38,9), 2)::DOUBLE AS footer_mean,
        sum(row_count) OVER (PARTITION BY ledger_id)::BIGINT AS total_rows, 181 AS range_days
 FROM g
 """
