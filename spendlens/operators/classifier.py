@@ -26,16 +26,16 @@ HOLDOUT_MODULUS = 10
 
 
 def build_pipeline(num_features: int = 1 << 18) -> Pipeline:
-    text = SQLTransformer(statement="SELECT *, lower(regexp_replace(description, '(?U)^\\\\s+|\\\\s+$', '')) AS _text FROM __THIS__")
+    """Features from the description and a naive Bayes model over the ``label`` column."""
+    text = SQLTransformer(statement="SELECT *, lower(regexp_replace(description, '(?U)^\\s+|\\s+$', '')) AS _text FROM __THIS__")
     words = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[\s\p{Punct}]+", toLowercase=False)
     chars = RegexTokenizer(inputCol="_text", outputCol="_chars", pattern="", toLowercase=False, minTokenLength=1)
     grams = NGram(n=3, inputCol="_chars", outputCol="_grams")
     merge = SQLTransformer(statement="SELECT *, concat(_words, _grams) AS _tokens FROM __THIS__")
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)
     idf = IDF(inputCol="_tf", outputCol="features")
-    label = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc")
     nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.1)
-    return Pipeline(stages=[text, words, chars, grams, merge, tf, idf, label, nb])
+    return Pipeline(stages=[text, words, chars, grams, merge, tf, idf, nb])
 
 
 def distinct_rows(txn: DataFrame) -> DataFrame:
@@ -49,31 +49,33 @@ def training_rows(txn: DataFrame) -> DataFrame:
     return rows.withColumn("holdout", F.pmod(F.col("txn_id"), F.lit(HOLDOUT_MODULUS)) == 0)
 
 
-def fit(txn: DataFrame) -> PipelineModel:
+def fit(txn: DataFrame) -> tuple[PipelineModel, list[str]]:
+    """Fit on labelled non-holdout rows; returns the model and its labels by index."""
     train = training_rows(txn).where(~F.col("holdout")).select("description", "category")
-    return build_pipeline().fit(train)
+    indexer = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc").fit(train)
+    return build_pipeline().fit(indexer.transform(train)), list(indexer.labels)
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict(model: PipelineModel, labels: list[str], rows: DataFrame) -> DataFrame:
     """Predicted label and its probability for each row's description."""
-    labels = model.stages[-2].labels
-    scored = model.transform(rows.withColumn("category", F.lit(labels[0])))
     to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    out = to_label.transform(scored)
+    out = to_label.transform(model.transform(rows))
     return out.withColumn("confidence", F.array_max(vector_to_array("probability")))
 
 
 def classify(txn: DataFrame, model_path: str | None = None) -> tuple[DataFrame, PipelineModel]:
     """Fit on labelled non-holdout rows; predict rows without a category and the holdout rows."""
-    model = fit(txn)
+    model, labels = fit(txn)
     if model_path:
-        model.write().save(model_path)
+        model.write().save(os.path.join(model_path, "pipeline"))
+        names = txn.sparkSession.createDataFrame(list(enumerate(labels)), "index int, label string")
+        names.write.parquet(os.path.join(model_path, "labels"))
     distinct = distinct_rows(txn)
     unlabelled = distinct.where(F.col("category").isNull()).select("txn_id", "ledger_id", "description",
                                                                       F.lit(False).alias("holdout"), F.lit(None).cast("string").alias("_truth"))
     held = training_rows(txn).where("holdout").select("txn_id", "ledger_id", "description", "holdout",
                                                       F.col("category").alias("_truth"))
-    scored = predict(model, unlabelled.unionByName(held))
+    scored = predict(model, labels, unlabelled.unionByName(held))
     return scored.select("txn_id", "ledger_id", "holdout", "predicted", "confidence", "_truth"), model
 
 
