@@ -130,7 +130,8 @@ def detections(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     rules = spark.createDataFrame(signatures(), "keyword string, priority int, certainty double, label string, pattern string")
     keywords = sorted({r[0] for r in signatures()})
-    plain = docs.select("doc_id", "text", F.lower(F.translate("text", "\n\t\r-", "    ")).alias("_plain"))
+    # As an exploded value, the lower-cased text is made once and not again for every keyword.
+    plain = docs.select("doc_id", "text", F.explode(F.array(F.lower(F.translate("text", "\n\t\r-", "    ")))).alias("_plain"))
     held = [F.when(F.contains("_plain", F.lit(k.replace("-", " ").replace("?", " "))), k) for k in keywords]
     gated = plain.withColumn("_keys", F.array_compact(F.array(*held))).drop("_plain")
     # The rules are a fixed list of a few hundred, so they are sent to every task.

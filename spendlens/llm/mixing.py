@@ -154,9 +154,10 @@ def rate(history: list[np.ndarray], pull: float) -> Column:
 def solve_rates(scored: DataFrame, domains: list[str], targets: dict[str, float], steps: int = 30, pull: float = 1e-3) -> tuple[Column, dict]:
     """Rates whose expected tokens per domain match the targets, and what was reached.
 
-    The wanted total is the largest for which no domain needs more tokens than it has.  Residuals
+    The domain with the largest target is used whole and sets the total; a domain that holds less than
+    its share of it is used whole too, so that nothing has to be repeated.  Residuals
     are measured in the metric of the domains' own covariance, so a few steps suffice whatever the
-    sizes of the domains.  Domains without tokens or target are left out of the total.
+    sizes of the domains.  Domains without a target get none.
     """
     n, p = F.col("membership.n_words").cast("double"), F.col("membership.posterior")
     d = len(domains)
@@ -166,12 +167,13 @@ def solve_rates(scored: DataFrame, domains: list[str], targets: dict[str, float]
     have, gram = np.array(first[:d]), np.array(first[d:]).reshape(d, d)
     weights = np.array([targets.get(x, 0.0) for x in domains])
     open_ = (have > 0) & (weights > 0)
-    total = min(have[open_] / weights[open_]) if open_.any() else have.sum()
+    main = int(np.argmax(np.where(open_, weights, 0.0)))
+    total = have[main] / weights[main] if open_.any() else have.sum()
     # With a document's share as its direction, weighted by its tokens, one step in this metric solves
     # the problem but for the bound at zero.
     metric = np.linalg.pinv(gram + np.eye(d) * 1e-9 * max(1.0, have.sum()))
     history: list[np.ndarray] = []
-    wanted, reached = weights * total, have
+    wanted, reached = np.minimum(weights * total, have), have
     for _ in range(steps):
         gap = reached - wanted
         if np.abs(gap).sum() <= 1e-4 * max(1.0, total):
