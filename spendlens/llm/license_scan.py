@@ -71,6 +71,9 @@ LICENSES = [
     ("proprietary", "all rights reserved", r"all rights reserved", None),
 ]
 
+# What every signature contains some of; texts without it are passed over in one reading.
+HINT = r"(?i)licen[cs]e|gpl|mpl|gfdl|cddl|eupl|wtfpl|epl-|cc.by|cc0|creative\s+commons|public\s+domain|rights\s+reserved"
+
 # Signature forms: priority (1 first), certainty, pattern around a licence's name or identifier.
 FORMS = [
     (1, 1.0, "id", r"spdx-license-identifier: ?{}"),
@@ -130,6 +133,7 @@ def detections(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     rules = spark.createDataFrame(signatures(), "keyword string, priority int, certainty double, label string, pattern string")
     keywords = sorted({r[0] for r in signatures()})
+    docs = docs.where(F.col("text").rlike(HINT))
     # As an exploded value, the lower-cased text is made once and not again for every keyword.
     plain = docs.select("doc_id", "text", F.explode(F.array(F.lower(F.translate("text", "\n\t\r-", "    ")))).alias("_plain"))
     held = [F.when(F.contains("_plain", F.lit(k.replace("-", " ").replace("?", " "))), k) for k in keywords]
