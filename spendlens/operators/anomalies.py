@@ -7,6 +7,7 @@ broadcasts that side when its measured size is small and otherwise splits skewed
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ FROM ledger_txn JOIN s USING (ledger_id) WHERE sd > 0 AND abs((amount::DOUBLE -
 def iqr_thresholds(txn: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Upper fence q3 + 1.5 (q3 - q1) per ledger, from exact interpolated quartiles."""
     q = exact_quantiles(txn, by, "amount", {"q1": 0.25, "q3": 0.75})
-    return q.select(*by, (F.col("q3") + (F.col("q3") - F.col("q1")) * 1.5).alias("_fence"))
+    return q.select(*by, (F.col("q3") + (F.col("q3") - F.col("q1")) * F.lit(Decimal("1.5"))).alias("_fence"))
 
 
 def iqr_outliers(txn: DataFrame, by: Sequence[str] = BY) -> DataFrame:

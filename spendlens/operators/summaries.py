@@ -9,6 +9,7 @@ categories), never over raw rows.  Each ``run_*`` function reads the tables of a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -363,15 +364,15 @@ def category_box_stats(txn: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     counts = value_counts(txn, keys, "amount")
     q = quantiles_from_counts(counts, keys, "amount", {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("_n")
     iqr = F.col("q3") - F.col("q1")
-    low = F.col("q1") - 1.5 * iqr
-    high = F.col("q3") + 1.5 * iqr
+    reach = iqr * F.lit(Decimal("1.5"))
     a = F.col("amount")
-    j = counts.join(q, keys)
+    # Compared as decimals, so that an amount on a fence is no outlier.
+    j = counts.join(q, keys).withColumns({"_above": a >= F.col("q1") - reach, "_below": a <= F.col("q3") + reach})
     j = j.withColumns({c: F.col(c).cast("double") for c in ("q1", "median", "q3", "amount")})
     return j.groupBy(*keys, "q1", "median", "q3").agg(
-        F.min(F.when(a >= low, a)).alias("lower_whisker"),
-        F.max(F.when(a <= high, a)).alias("upper_whisker"),
-        F.sum(F.when((a < low) | (a > high), F.col("_count")).otherwise(0)).alias("outlier_count"),
+        F.min(F.when(F.col("_above"), a)).alias("lower_whisker"),
+        F.max(F.when(F.col("_below"), a)).alias("upper_whisker"),
+        F.sum(F.when(~(F.col("_above") & F.col("_below")), F.col("_count")).otherwise(0)).alias("outlier_count"),
     ).select(*keys, "q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr"),
              "lower_whisker", "upper_whisker", F.col("outlier_count").cast("long"))
 

@@ -157,5 +157,5 @@ def run_budget_current(spark: SparkSession, data_dir: str) -> DataFrame:
     current = resolve_budgets(read_table(spark, data_dir, "budgets"), read_table(spark, data_dir, "ledgers"))
     ordered = current.withColumn("_own", ~F.col("is_default"))
     merged = upsert_latest(ordered, source_table_path(spark, data_dir, "current-budgets"), ["ledger_id", "category"],
-                           ["set_at", "budget_id", "_own"])
+                           ["_own", "set_at", "budget_id"])
     return merged.drop("_own")

@@ -10,14 +10,15 @@ or remove what an earlier run wrote.
   previous snapshot in force.
 * Outputs that a rerun replaces as a whole (exports, statements, findings) go to a new
   ``run=<stamp>`` folder; readers take the latest complete run.
-* Streaming micro-batches go to ``batch_id=<n>/attempt=<id>``; a replayed batch whose earlier
-  attempt completed writes nothing, and readers take one complete attempt per batch.
+* Streaming micro-batches go to ``batch_id=<n>/attempt=<id>``; a replayed batch is
+  written again, and readers take one complete attempt per batch.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 import time
 import uuid
 from collections.abc import Sequence
@@ -29,13 +30,18 @@ from pyspark.sql import functions as F
 from ..session import tables_dir
 
 
+def full_path(path: str) -> str:
+    """``path`` independent of the working folder; URIs such as ``s3a://...`` stay as they are."""
+    return path if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", path) else os.path.abspath(path)
+
+
 def source_table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Folder of table ``name`` derived from the data set at ``data_dir``.
 
     Tables of different source data sets live apart, so loading one never marks rows of
     another as already loaded.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(full_path(data_dir).encode()).hexdigest()[:12]
     return os.path.join(tables_dir(spark), f"source-{tag}", name)
 
 
@@ -137,11 +143,11 @@ def latest_run(spark: SparkSession, base: str) -> str | None:
 
 
 def write_batch_once(df: DataFrame, target: str, batch_id: int) -> None:
-    """Write a micro-batch unless an earlier attempt of the same batch completed."""
-    spark = df.sparkSession
+    """Write a micro-batch as a new attempt; readers take one complete attempt per batch.
+
+    A replayed batch is written again, as the stream's state is only committed by reading it all.
+    """
     base = os.path.join(target, f"batch_id={batch_id}")
-    if any(done for _, done in subfolders(spark, base, "attempt=")):
-        return
     df.write.mode("errorifexists").parquet(os.path.join(base, f"attempt={uuid.uuid4().hex}"))
 
 

@@ -21,7 +21,7 @@ from ..functions.calendar import day_of
 from ..functions.money import money
 from ..functions.rules import load_rules
 from ..operators.cleaning import clean_records, has, usable, with_roles
-from ..plans.storage import read_batches, write_batch_once
+from ..plans.storage import full_path, read_batches, write_batch_once
 from ..session import checkpoint_dir
 from ..sources.uploads import parse_uploads, records
 
@@ -41,7 +41,7 @@ UPLOAD_SCHEMA = T.StructType([
 
 def stream_checkpoint(spark: SparkSession, target: str) -> str:
     """A checkpoint folder for the stream writing ``target``, inside ``spark.checkpoint.dir``."""
-    tag = hashlib.sha1(os.path.abspath(target).encode()).hexdigest()[:16]
+    tag = hashlib.sha1(full_path(target).encode()).hexdigest()[:16]
     return os.path.join(checkpoint_dir(spark), "streams", tag)
 
 
