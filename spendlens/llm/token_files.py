@@ -47,7 +47,7 @@ class WordEncoder:
     The memory for words is bounded: it starts afresh after ``most`` words.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 300_000):
+    def __init__(self, tokenizer_json: str, most: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
