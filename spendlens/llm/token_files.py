@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -62,11 +63,20 @@ class WordEncoder:
         if len(self.known) + len(missing) > self.most:
             self.known, missing = {}, list(dict.fromkeys(words))
         for k in range(0, len(missing), 4096):
-            part = missing[k:k + 4096]
-            found = self.tokenizer.encode_batch_fast([w.decode(errors="replace") for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(part, found))
+            self._learn(missing[k:k + 4096])
         return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: list[bytes], together: int = 32) -> None:
+        """Encode new words, several in one call, and cut the ids apart where the words end."""
+        groups = [[w.decode(errors="replace") for w in words[k:k + together]] for k in range(0, len(words), together)]
+        for g, found in enumerate(self.tokenizer.encode_batch([" ".join(x) for x in groups], add_special_tokens=False)):
+            ids, starts = np.array(found.ids, self.dtype).tobytes(), [start for start, _ in found.offsets]
+            at = end = 0
+            for word, text in zip(words[g * together:], groups[g]):
+                first, end = at, end + len(text) + 1
+                at = bisect_left(starts, end, first)
+                self.known[word] = ids[first * self.dtype.itemsize:at * self.dtype.itemsize]
+
     def check(self, text: str) -> None:
         whole = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
         if whole != self.encode(text.encode()):
