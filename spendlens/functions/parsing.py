@@ -64,7 +64,7 @@ def parse_date(c: Column) -> Column:
         return F.coalesce(F.try_element_at(parts, F.lit(i + 1)).try_cast("int"), F.lit(0))
 
     ts = F.try_make_timestamp_ntz(num(0), num(1), num(2), num(3), num(4), num(5).cast("decimal(8,6)"))
-    return F.when(F.startswith(rewritten, F.lit(SEP)), ts)
+    return F.when(F.startswith(rewritten, F.lit(SEP)) & (num(5) < 60), ts)
 
 
 def parse_amount(c: Column) -> Column:

@@ -6,7 +6,9 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+from collections.abc import Iterator
 from datetime import datetime, timedelta
+from decimal import Decimal
 from xml.etree import ElementTree
 
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -14,19 +16,19 @@ NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 # Built-in number formats that display dates or times.
 DATE_FORMAT_IDS = set(range(14, 23)) | set(range(45, 48))
-EPOCH = datetime(1899, 12, 30)
+EPOCH, EPOCH_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
 
 
 def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
     n = 0
-    for ch in letters:
+    for ch in re.match(r"[A-Z]+", ref).group(0):
         n = n * 26 + (ord(ch) - 64)
     return n - 1
 
 
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{NS['m']}}}t"))
+    """The text of a string, which may stand in several formatted runs."""
+    return "".join(t.text or "" for t in (*el.iterfind("m:t", NS), *el.iterfind("m:r/m:t", NS)))
 
 
 def _date_styles(z: zipfile.ZipFile) -> set[int]:
@@ -43,42 +45,47 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return dates
 
 
-def first_sheet_rows(content: bytes) -> list[list[str | None]]:
-    """Rows of the first sheet as lists of cell texts (None for empty cells), top to bottom."""
+def _number(text: str, is_date: bool, epoch: datetime) -> str:
+    """A number as plain decimal text, or as a time to the nearest second if it is shown as a date."""
+    if is_date:
+        return (epoch + timedelta(seconds=round(float(text) * 86400))).strftime("%Y-%m-%d %H:%M:%S")
+    return format(Decimal(text), "f")
+
+
+def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
+    """Rows of the first sheet from top to bottom: the sheet's row number, from 1, and the texts by column, from 0.
+
+    The first sheet is the one that the workbook lists first.  Cells without a value and rows without
+    cells are left out, so a stray cell far away costs nothing.  Formulas count by their stored value.
+    """
     z = zipfile.ZipFile(io.BytesIO(content))
     book = ElementTree.fromstring(z.read("xl/workbook.xml"))
-    first = book.find("m:sheets/m:sheet", NS)
-    rel_id = first.get(f"{{{NS['r']}}}id")
+    rel_id = book.find("m:sheets/m:sheet", NS).get(f"{{{NS['r']}}}id")
+    settings = book.find("m:workbookPr", NS)
+    epoch = EPOCH_1904 if settings is not None and settings.get("date1904") in ("1", "true") else EPOCH
     rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    target = next(r.get("Target") for r in rels.iterfind("p:Relationship", NS) if r.get("Id") == rel_id)
-    path = target.lstrip("/") if target.startswith("/") else "xl/" + target
+    target = {r.get("Id"): r.get("Target") for r in rels.iterfind("p:Relationship", NS)}[rel_id]
     shared = []
     if "xl/sharedStrings.xml" in z.namelist():
         shared = [_text(si) for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).iterfind("m:si", NS)]
-    date_styles = _date_styles(z)
-    sheet = ElementTree.fromstring(z.read(path))
-    rows: dict[int, dict[int, str | None]] = {}
-    for r_pos, row in enumerate(sheet.iterfind("m:sheetData/m:row", NS)):
-        r = int(row.get("r", r_pos + 1)) - 1
-        cells = rows.setdefault(r, {})
-        for c_pos, c in enumerate(row.iterfind("m:c", NS)):
-            col = _column_index(c.get("r")) if c.get("r") else c_pos
-            kind = c.get("t", "n")
-            v = c.find("m:v", NS)
+    date_styles, number = _date_styles(z), 0
+    for _, row in ElementTree.iterparse(z.open(target.lstrip("/") if target.startswith("/") else "xl/" + target)):
+        if row.tag != f"{{{NS['m']}}}row":
+            continue
+        number, col, cells = int(row.get("r", number + 1)), -1, {}
+        for c in row.iterfind("m:c", NS):
+            col = _column_index(c.get("r")) if c.get("r") else col + 1
+            kind, v, inline = c.get("t", "n"), c.findtext("m:v", None, NS), c.find("m:is", NS)
             if kind == "inlineStr":
-                value = _text(c.find("m:is", NS)) if c.find("m:is", NS) is not None else None
-            elif v is None or v.text is None:
-                value = None
-            elif kind == "s":
-                value = shared[int(v.text)]
-            elif kind == "b":
-                value = "TRUE" if v.text == "1" else "FALSE"
-            elif kind == "n" and int(c.get("s", "0")) in date_styles:
-                value = (EPOCH + timedelta(days=float(v.text))).strftime("%Y-%m-%d %H:%M:%S")
-            else:
-                value = v.text
-            cells[col] = value
-    if not rows:
-        return []
-    width = max((max(c) + 1 for c in rows.values() if c), default=0)
-    return [[rows.get(r, {}).get(i) for i in range(width)] for r in range(max(rows) + 1)]
+                v = _text(inline) if inline is not None else None
+            elif v and kind == "s":
+                v = shared[int(v)]
+            elif v and kind == "b":
+                v = "TRUE" if v == "1" else "FALSE"
+            elif v and kind == "n":
+                v = _number(v, int(c.get("s", "0")) in date_styles, epoch)
+            if v:
+                cells[col] = v
+        row.clear()
+        if cells:
+            yield number, cells

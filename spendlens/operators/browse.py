@@ -61,6 +61,23 @@ def run_top_transactions(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
     return top_transactions(ledger(spark, data_dir), n)
 
 
+def latest_transactions(txn: DataFrame, n: int = 20, by: Sequence[str] = BY) -> DataFrame:
+    """The ``n`` latest transactions per ledger by date, newest first; ties to the smaller txn_id."""
+    top = top_rows(txn, by, [F.col("date").desc(), F.col("txn_id").asc()], n)
+    return top.select(*by, "rank", "txn_id", "date", "description", F.col("amount").cast("double").alias("amount"), "category")
+
+
+LATEST_TRANSACTIONS_SQL = """
+SELECT ledger_id, row_number() OVER (PARTITION BY ledger_id ORDER BY date DESC, txn_id) AS rank, txn_id, date, description,
+       amount::DOUBLE AS amount, coalesce(category, 'Other') AS category
+FROM ledger_txn QUALIFY rank <= 20
+"""
+
+
+def run_latest_transactions(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    return latest_transactions(ledger(spark, data_dir), n)
+
+
 TOP_TRANSACTIONS_SQL = """
 SELECT * FROM (SELECT ledger_id, row_number() OVER (PARTITION BY ledger_id ORDER BY amount DESC, date, txn_id)::INT AS rank,
        txn_id, date, description, amount::DOUBLE AS amount, coalesce(category, 'Other') AS category FROM ledger_txn) WHERE rank <= 10

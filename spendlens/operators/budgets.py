@@ -15,10 +15,6 @@ from .summaries import ledger_months
 
 BY = ("ledger_id",)
 
-# Largest number of default (ledger-less) budget categories read to the driver as a literal
-# list; defaults are one row per category, a small vocabulary.
-MAX_DEFAULT_CATEGORIES = 100_000
-
 
 def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The latest row per key by set_at, ties to the larger budget_id (one aggregate, no window)."""
@@ -29,24 +25,14 @@ def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def resolve_budgets(budgets: DataFrame, ledgers: DataFrame) -> DataFrame:
     """Budget in force per (ledger, category): the ledger's own latest, else the latest default.
 
-    Defaults (null ledger_id) reduce to one row per category, a list whose size is checked
-    against ``MAX_DEFAULT_CATEGORIES``.  That list becomes a literal array exploded on each ledger
-    row (no join), and own rows then replace defaults per (ledger, category).
+    Defaults (null ledger_id) reduce to one row per category and are given to every ledger; own rows
+    then replace them per (ledger, category).
     """
     own = _latest(budgets.where(F.col("ledger_id").isNotNull()), ["ledger_id", "category"]).withColumn(
         "is_default", F.lit(False))
     defaults = _latest(budgets.where(F.col("ledger_id").isNull()), ["category"])
-    rows = defaults.orderBy("category").limit(MAX_DEFAULT_CATEGORIES + 1).collect()
-    if len(rows) > MAX_DEFAULT_CATEGORIES:
-        raise ValueError(f"more than {MAX_DEFAULT_CATEGORIES} default budget categories")
-    if not rows:
-        return own
-    default_array = F.array(*[
-        F.struct(F.lit(r["category"]).alias("category"), F.lit(r["budget"]).cast("decimal(18,2)").alias("budget"),
-                 F.lit(r["set_at"]).cast("timestamp_ntz").alias("set_at"), F.lit(r["budget_id"]).cast("long").alias("budget_id"))
-        for r in rows])
-    spread = (ledgers.select("ledger_id", F.explode(default_array).alias("_x"))
-              .select("ledger_id", "_x.category", "_x.budget", "_x.set_at", "_x.budget_id", F.lit(True).alias("is_default")))
+    # Every ledger has every default, so this product is the result itself and not an intermediate.
+    spread = ledgers.select("ledger_id").crossJoin(defaults).withColumn("is_default", F.lit(True))
     both = own.unionByName(spread)
     pick = F.min_by(F.struct("budget", "set_at", "budget_id", "is_default"), F.col("is_default"))
     return both.groupBy("ledger_id", "category").agg(pick.alias("_b")).select(

@@ -4,6 +4,7 @@ keeping current pages and budgets."""
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,52 +12,68 @@ from pyspark.sql import types as T
 
 from ..functions.rules import load_rules
 from ..operators.budgets import resolve_budgets
-from ..operators.cleaning import CLEAN_COLUMNS, clean_records, has, usable, with_roles
-from ..sources.uploads import parse_uploads, records
+from ..operators.cleaning import CLEAN_COLUMNS, clean_records, has, with_roles
+from ..sources.uploads import parse_uploads, raw_cells, records
 from ..sources.tables import read_table
+from ..sources.workbooks import parse_workbooks
 from .storage import append_missing, latest_run, new_run_folder, read_if_exists, source_table_path, upsert_latest
 
 UPLOAD_KEY = ("file_id", "row_no")
 
 
-def ingest_uploads(uploads: DataFrame, rules: DataFrame, root: str, as_of: str = "2026-01-01") -> DataFrame:
+def ingest_uploads(uploads: DataFrame, rules: DataFrame, root: str, as_of: str = "2026-01-01",
+                   parse: Callable[[DataFrame], DataFrame] = parse_uploads, formats: Sequence[str] = ("csv", "json")) -> DataFrame:
     """Load every upload not yet loaded into the ledger table under ``root``; return all loaded rows.
 
     Writes, in order: cleaned rows (``ledger``), dropped records with their reason and raw cells
-    (``quarantine``), files without an amount or description column (``rejected``), and last the
+    (``quarantine``), files that give no rows with the reason (``rejected``), and last the
     ids of the files handled (``loaded_files``).  A rerun skips files already in
     ``loaded_files``; a restart after a stop re-handles the unfinished files, and key-guarded
-    appends keep every (file_id, row_no) once.
+    appends keep every (file_id, row_no) once.  ``parse`` reads files of the given ``formats``.
     """
     spark = uploads.sparkSession
     paths = {n: os.path.join(root, n) for n in ("ledger", "quarantine", "rejected", "loaded_files")}
     loaded = read_if_exists(spark, paths["loaded_files"])
     pending = uploads if loaded is None else uploads.join(loaded.select("file_id"), "file_id", "left_anti")
-    parsed = parse_uploads(pending).persist()
+    parsed = parse(pending.where(F.col("file_format").isin(*formats))).persist()
     cleaned = clean_records(with_roles(records(parsed)), load_rules(rules), as_of).persist()
     files = pending.select("file_id")
     append_missing(cleaned.where(F.col("_reason").isNull()).select(*CLEAN_COLUMNS), paths["ledger"], UPLOAD_KEY, within=files)
     quarantine = cleaned.where(F.col("_reason").isNotNull()).select(
         "file_id", "row_no", "ledger_id", F.col("_reason").alias("reason"),
-        F.map_from_arrays("headers", F.slice("values", 1, F.size("headers"))).alias("cells"))
+        raw_cells().alias("cells"))
     append_missing(quarantine, paths["quarantine"], UPLOAD_KEY, within=files)
     cleaned.unpersist()
-    heads = with_roles(parsed.where(F.col("row_no") == -1)).join(pending.select("file_id", "file_name"), "file_id")
-    reason = F.concat_ws(" and ", F.array_compact(F.array(
-        F.when(~has("amount"), F.lit("no amount column")), F.when(~has("description"), F.lit("no description column")))))
-    rejected = heads.where(~usable()).select("file_id", "ledger_id", "file_name", reason.alias("reason"))
-    append_missing(rejected, paths["rejected"], ["file_id"])
+    append_missing(rejected_files(pending, parsed, formats), paths["rejected"], ["file_id"], within=files)
     parsed.unpersist()
     append_missing(pending.select("file_id", F.current_timestamp().alias("loaded_at")), paths["loaded_files"], ["file_id"])
     return spark.read.parquet(paths["ledger"])
 
 
+def rejected_files(uploads: DataFrame, parsed: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Files that cannot give ledger rows, with the reason: format, missing header or missing columns."""
+    lacks = F.concat_ws(" and ", F.array_compact(F.array(
+        F.when(~has("amount"), F.lit("no amount column")), F.when(~has("description"), F.lit("no description column")))))
+    heads = with_roles(parsed.where((F.col("row_no") == -1) & (F.size("headers") > 0))).select("file_id", lacks.alias("_lacks"))
+    known = F.coalesce(F.col("file_format").isin(*formats), F.lit(False))
+    reason = F.when(~known, "unknown format").otherwise(F.coalesce("_lacks", F.lit("no readable header")))
+    return (uploads.join(heads, "file_id", "left").select("file_id", "ledger_id", "file_name", reason.alias("reason"))
+            .where(F.col("reason") != ""))
+
+
 def run_ingest_uploads(spark: SparkSession, data_dir: str, as_of: str = "2026-01-01") -> DataFrame:
     root = source_table_path(spark, data_dir, f"uploads-{as_of}")
     return ingest_uploads(read_table(spark, data_dir, "upload_files"), read_table(spark, data_dir, "category_rules"),
                           root, as_of)
 
 
+def run_ingest_workbooks(spark: SparkSession, data_dir: str, as_of: str = "2026-01-01") -> DataFrame:
+    """Load every uploaded Excel workbook, as :func:`ingest_uploads` loads CSV and JSON files."""
+    root = source_table_path(spark, data_dir, f"workbooks-{as_of}")
+    return ingest_uploads(read_table(spark, data_dir, "workbook_uploads"), read_table(spark, data_dir, "category_rules"),
+                          root, as_of, parse_workbooks, ("xlsx",)).drop("txn_id")
+
+
 LEDGER_COLUMNS = ("txn_id", "ledger_id", "date", "amount", "description", "category", "account", "type", "source", "loaded_at")
 
 

@@ -49,8 +49,10 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder yet, or an empty one
+            return None
+        raise
 
 
 def append_missing(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (),

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +37,15 @@ def prepare_ledger(txn: DataFrame) -> DataFrame:
 def spread_files(df: DataFrame, key: str) -> DataFrame:
     """Spread rows that each hold a whole document (an uploaded file, a page) over the cluster.
 
-    A small table of large documents is often one Parquet split, which would parse every
-    document in one task.  When the input has fewer partitions than the cluster's default
-    parallelism it is hash-partitioned by ``key``; larger inputs are left as read.
+    A small table of large documents is often one Parquet split, which would parse every document in
+    one task.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism, key)
-    return df
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))), key)
+
+
+def in_pieces(rows: Iterator[tuple], names: Sequence[str], size: int = 10_000) -> Iterator[pd.DataFrame]:
+    """``rows`` as data frames of bounded size, so that the rows of many documents never stand in memory together."""
+    rows = iter(rows)
+    while piece := list(islice(rows, size)):
+        yield pd.DataFrame(piece, columns=list(names))

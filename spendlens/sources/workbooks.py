@@ -1,49 +1,63 @@
-"""Uploaded ``.xlsx`` workbooks: the first sheet, first row as header, cells as text.
+"""Uploaded ``.xlsx`` workbooks: the first sheet, its first row as header, cells as text.
 
 Workbooks are binary, so each is decoded by :mod:`spendlens.functions.workbook` inside
-``mapInPandas`` (one workbook per call, no shuffle).  The input is any DataFrame of
-``(file_id, content)`` with ``content`` the workbook bytes, such as
-``spark.read.format("binaryFile")`` output with an id column.
+``mapInPandas``, one workbook at a time.  The input is any DataFrame of ``(file_id, content)`` with
+``content`` the workbook bytes, such as ``spark.read.format("binaryFile")`` output with an id column.
 """
 
 from __future__ import annotations
 
+import struct
+import zipfile
+import zlib
 from collections.abc import Iterator
+from xml.etree.ElementTree import ParseError
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.workbook import first_sheet_rows
 from ..session import ship_package
+from .tables import in_pieces, read_table, spread_files
+from .uploads import FILE_COLUMNS, PARSED_SCHEMA
 
-SHEET_SCHEMA = T.StructType([
-    T.StructField("file_id", T.LongType()), T.StructField("row_no", T.LongType()),
-    T.StructField("headers", T.ArrayType(T.StringType())), T.StructField("values", T.ArrayType(T.StringType())),
-])
+# What reading a file raises that is cut short, damaged or no workbook.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, struct.error, ParseError, LookupError, ValueError, ArithmeticError, AttributeError,
+              EOFError, NotImplementedError, RuntimeError)
 
 
-def _sheets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = {name: [] for name in SHEET_SCHEMA.names}
-        for fid, content in zip(pdf["file_id"], pdf["content"]):
-            rows = first_sheet_rows(bytes(content)) if content is not None else []
-            if not rows:
-                continue
-            header = ["" if h is None else h for h in rows[0]]
-            data = [r for r in rows[1:] if any(v not in (None, "") for v in r)]
-            for n, rec in enumerate([None, *data]):
-                out["file_id"].append(fid), out["row_no"].append(n - 1)
-                out["headers"].append(header), out["values"].append(rec)
-        if out["file_id"]:
-            yield pd.DataFrame(out)
+def _sheet_rows(files: pd.DataFrame) -> Iterator[tuple]:
+    for *file, content in files.itertuples(index=False, name=None):
+        try:
+            rows = list(first_sheet_rows(bytes(content or b"")))
+        except UNREADABLE:
+            continue
+        if rows and rows[0][0] == 1:
+            names = rows[0][1]
+            columns = range(max(names) + 1)
+            header = [names.get(c, "") for c in columns]
+            yield *file, header, -1, None
+            for number, cells in rows[1:]:
+                yield *file, header, number - 2, [cells.get(c) for c in columns]
 
 
 def parse_workbooks(workbooks: DataFrame) -> DataFrame:
-    """Header row (row_no -1) and record rows of the first sheet of each workbook."""
+    """Header row (row_no -1) and records of the first sheet of each workbook; ``row_no`` 0 is sheet row 2.
+
+    The columns are those of parsed uploads as far as ``workbooks`` has them.  A file that is no readable
+    workbook, or has no first row, gives no rows.
+    """
     ship_package(workbooks.sparkSession)
-    return workbooks.select("file_id", "content").mapInPandas(_sheets, SHEET_SCHEMA)
+    kept = [c for c in FILE_COLUMNS if c in workbooks.columns]
+    schema = T.StructType([f for f in PARSED_SCHEMA if f.name in (*kept, "headers", "row_no", "values")])
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for files in batches:
+            yield from in_pieces(_sheet_rows(files), schema.names)
+
+    return spread_files(workbooks.select(*kept, "content"), "file_id").mapInPandas(read, schema)
 
 
 def read_excel(workbooks: DataFrame) -> DataFrame:
@@ -53,3 +67,7 @@ def read_excel(workbooks: DataFrame) -> DataFrame:
     return cells.where(F.col("_pos") < F.size("headers")).select(
         "file_id", "row_no", F.element_at("headers", F.col("_pos") + 1).alias("header"),
         F.when(F.col("value") != "", F.col("value")).alias("value"))
+
+
+def run_read_excel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_excel(read_table(spark, data_dir, "workbook_uploads"))

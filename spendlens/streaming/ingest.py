@@ -23,7 +23,7 @@ from ..functions.rules import load_rules
 from ..operators.cleaning import clean_records, has, usable, with_roles
 from ..plans.storage import full_path, read_batches, write_batch_once
 from ..session import checkpoint_dir
-from ..sources.uploads import parse_uploads, records
+from ..sources.uploads import parse_uploads, raw_cells, records
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("txn_id", T.LongType()), T.StructField("ledger_id", T.LongType()),
@@ -131,7 +131,7 @@ def start_upload_ingest(spark: SparkSession, landing: str, root: str, rules: Dat
         ), os.path.join(root, "ledger"), batch_id)
         write_batch_once(cleaned.where(F.col("_reason").isNotNull()).select(
             "file_id", "row_no", "ledger_id", F.col("_reason").alias("reason"),
-            F.map_from_arrays("headers", F.slice("values", 1, F.size("headers"))).alias("cells"),
+            raw_cells().alias("cells"),
         ), os.path.join(root, "quarantine"), batch_id)
         cleaned.unpersist()
         heads = with_roles(parsed.where(F.col("row_no") == -1))

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("ledger_txn", "ledgers", "upload_files", "stored_pages", "memo_lines", "category_rules", "budgets")
+TABLES = ("ledger_txn", "txn_arrivals", "ledgers", "upload_files", "stored_pages", "memo_lines", "category_rules", "budgets")
 
 
 def duck_rows(data_dir: str, sql: str) -> pd.DataFrame:

@@ -5,7 +5,9 @@ import io
 import zipfile
 
 from spendlens.functions.workbook import first_sheet_rows
-from spendlens.sources.workbooks import read_excel
+from spendlens.plans import ledger_tables
+from spendlens.sources.tables import read_table
+from spendlens.sources.workbooks import parse_workbooks, read_excel
 
 M = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 R = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -37,13 +39,25 @@ def made_up_workbook() -> bytes:
 
 
 def test_first_sheet_rows():
-    rows = first_sheet_rows(made_up_workbook())
-    assert rows == [["Date", "Amount", "Description"], ["2024-01-15 00:00:00", "25.5", "Corner Cafe"],
-                    [None, None, None], ["2024-01-16", None, "Fuel"], ["TRUE", "3", "Gum"]]
+    assert list(first_sheet_rows(made_up_workbook())) == [
+        (1, {0: "Date", 1: "Amount", 2: "Description"}), (2, {0: "2024-01-15 00:00:00", 1: "25.5", 2: "Corner Cafe"}),
+        (4, {0: "2024-01-16", 2: "Fuel"}), (5, {0: "TRUE", 1: "3", 2: "Gum"})]
 
 
 def test_read_excel_cells(spark):
     df = spark.createDataFrame([(9, bytearray(made_up_workbook()))], "file_id long, content binary")
     got = {(r["row_no"], r["header"]): r["value"] for r in read_excel(df).collect()}
-    assert got[(0, "Date")] == "2024-01-15 00:00:00" and got[(1, "Amount")] is None and got[(2, "Description")] == "Gum"
+    assert got[(0, "Date")] == "2024-01-15 00:00:00" and got[(2, "Amount")] is None and got[(3, "Description")] == "Gum"
     assert len(got) == 9
+
+
+def test_workbooks_load_once(spark, sf001, sf0001, tmp_path):
+    files = read_table(spark, sf001, "workbook_uploads")
+    rules = read_table(spark, sf0001, "category_rules")
+    load = lambda df: ledger_tables.ingest_uploads(df, rules, str(tmp_path), parse=parse_workbooks, formats=("xlsx",))
+    some = load(files.limit(5)).count()
+    whole = load(files)
+    assert some < whole.count() == load(files).count() == whole.select("file_id", "row_no").distinct().count()
+    reasons = {r["file_id"]: r["reason"] for r in spark.read.parquet(str(tmp_path / "rejected")).collect()}
+    broken = [r["file_id"] for r in files.collect() if not zipfile.is_zipfile(io.BytesIO(r["content"]))]
+    assert broken and {reasons[i] for i in broken} == {"no readable header"}
