@@ -45,7 +45,8 @@ class WordEncoder:
 
     The vocabulary must treat white space as a mere separator, so that a text's ids are those of
     its white-space-separated words one after the other; ``check`` compares both ways on a text.
-    The memory for words is bounded: it starts afresh after ``most`` words.
+    The memory for words is bounded: after ``most`` words a new one starts, which takes over the words
+    that still occur from the one before, so frequent words stay known.
     """
 
     def __init__(self, tokenizer_json: str, most: int = 800_000):
@@ -55,13 +56,17 @@ class WordEncoder:
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer_json), most
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The text's ids, little-endian, in the smallest type that holds the vocabulary."""
         words = text.split()
         missing = [w for w in dict.fromkeys(words) if w not in self.known]
         if len(self.known) + len(missing) > self.most:
-            self.known, missing = {}, list(dict.fromkeys(words))
+            self.older, self.known, missing = self.known, {}, list(dict.fromkeys(words))
+        if self.older:
+            self.known.update((w, self.older[w]) for w in missing if w in self.older)
+            missing = [w for w in missing if w not in self.known]
         for k in range(0, len(missing), 4096):
             self._learn(missing[k:k + 4096])
         return b"".join(map(self.known.__getitem__, words))

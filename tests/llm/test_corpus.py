@@ -68,6 +68,13 @@ def test_token_files_round_trip(spark, docs):
         start += len(ids)
 
 
+def test_small_word_memory_gives_the_same_ids():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read(), most=40)
+    for text in [prose(i % 3, 30 + i) + ", it's 3 x É! é" for i in range(12)] + ["", prose(7, 90)]:
+        encoder.check(text)
+
+
 def test_quality_counts(docs):
     found = {r["doc_id"]: r for r in quality.judge(quality.measure(docs)).collect()}
     for r in found.values():
