@@ -73,7 +73,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     earlier response differ, or ``missing`` if there is none; the last two have no content.
 
     Only responses with status 200 count.  Records without an id, url or time are left out.  Of
-    records of one address and time, responses come before revisits, then by id.  The search carries
+    records of one address and time, responses come before revisits, then by id.  Repeated rows of one id
+    count once.  The search carries
     ids only and spreads the records of a frequent address over many tasks; contents are joined last.
     """
     full = (F.col("record_type") == "response") & (F.col("status") == 200)
@@ -82,9 +83,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     seen = slim.withColumn("own", F.when(F.col("turn") == 0, F.col("record_id")))
     matched = carry_forward(seen, ["address"], ["fetched_at", "turn", "record_id"], "own", "source_id")
     matched = stored(matched.where("turn = 1").select("record_id", "source_id"), "revisit-sources")
-    once = records.dropDuplicates(["record_id"])
-    revisits = once.where("record_type = 'revisit'").select("record_id", "url", "fetched_at", F.col("headers").alias("_new")).join(matched, "record_id")
-    sources = once.where(full).select(F.col("record_id").alias("source_id"), F.col("headers").alias("_old"), F.col("content").alias("_content"))
+    revisits = records.where("record_type = 'revisit'").select("record_id", "url", "fetched_at", F.col("headers").alias("_new")).dropDuplicates(["record_id"]).join(matched, "record_id")
+    sources = records.where(full).select(F.col("record_id").alias("source_id"), F.col("headers").alias("_old"), F.col("content").alias("_content")).dropDuplicates(["source_id"])
     joined = revisits.join(sources, "source_id", "left")
     agree = validators_agree(F.col("_new"), F.col("_old"))
     resolution = F.when(F.col("source_id").isNull(), "missing").when(agree, "resolved").otherwise("changed")
