@@ -70,8 +70,10 @@ class _Blocks(HTMLParser):
             return
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         _, _, around, main = self.open[-1] if self.open else ("", "", False, False)
-        # The header of an article belongs to it; the header of a page does not.
-        around |= tag in AROUND or bool(names and ASIDE_NAMES.search(names)) or tag == "header" and not main
+        # The header of an article belongs to it; the header of a page does not.  The classes of the whole
+        # page tell its layout, such as "with-sidebar".
+        told = "" if tag in ("html", "body") else names.replace("header", "") if main else names
+        around |= tag in AROUND or bool(ASIDE_NAMES.search(told)) or tag == "header" and not main
         main |= tag in ("article", "main") or "main" in names.split()
         self.open.append((tag, f"{tag}.{names}" if names else tag, around, main))
 

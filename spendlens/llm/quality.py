@@ -83,7 +83,7 @@ def thresholds(groups: DataFrame, spread: float = 6.0, least: int = 200) -> Data
     merged = [F.kll_merge_agg_double(m).alias(m) for m in MEASURES]
     by_lang = groups.groupBy("lang").agg(F.sum("n").alias("n_lang"), *[x.alias(f"{m}_lang") for x, m in zip(merged, MEASURES)])
     whole = groups.agg(*[x.alias(f"{m}_all") for x, m in zip(merged, MEASURES)])
-    joined = groups.join(F.broadcast(by_lang.crossJoin(F.broadcast(whole))).withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")))
+    joined = groups.join(by_lang.crossJoin(F.broadcast(whole)).withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")))
 
     def limit(m: str, floor: float) -> Column:
         sketch = F.when(F.col("n") >= least, F.col(m)).when(F.col("n_lang") >= least, F.col(f"{m}_lang")).otherwise(F.col(f"{m}_all"))

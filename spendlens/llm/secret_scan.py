@@ -79,11 +79,15 @@ def link_parts(found: DataFrame, scope: int = 200) -> DataFrame:
     weak = lambda kind: part.where(F.col("kind") == kind)
     linked = near(weak("credential"), "identifier").unionByName(near(weak("identifier"), "secret")).unionByName(
         near(near(weak("endpoint"), "identifier"), "secret"))
-    # A weak part that overlaps a strong one says nothing new.
+    span = ["doc_id", "kind", "start", "end"]
+    linked = stored(linked.select(span), "linked-parts")
+    # A weak part that overlaps a strong one says nothing new; both meet in a stretch that they share.
+    cells = F.explode(F.sequence(F.floor(F.col("start") / scope), F.floor((F.col("end") - 1) / scope)))
     strong = part.where(F.col("kind").isin([k for k, *_ in STRONG])).select(
-        F.col("doc_id").alias("_doc"), F.col("start").alias("_start"), F.col("end").alias("_end"))
-    covered = (linked["doc_id"] == strong["_doc"]) & (F.col("_start") < F.col("end")) & (F.col("start") < F.col("_end"))
-    return linked.join(strong, covered, "left_anti").select("doc_id", "kind", "start", "end")
+        F.col("doc_id").alias("_doc"), F.col("start").alias("_start"), F.col("end").alias("_end"), cells.alias("_cell"))
+    overlap = (F.col("doc_id") == F.col("_doc")) & (F.col("cell") == F.col("_cell")) & (F.col("_start") < F.col("end")) & (F.col("start") < F.col("_end"))
+    covered = linked.select(*span, cells.alias("cell")).join(strong, overlap, "left_semi").select(span).distinct()
+    return linked.join(covered, span, "left_anti")
 
 
 def _digest(spans: Column) -> Column:

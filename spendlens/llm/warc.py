@@ -18,8 +18,6 @@ from .storage import stored
 FIXED_HEADERS = ["connection", "content-encoding", "content-length", "content-md5", "content-range", "content-type", "keep-alive", "proxy-authenticate",
                  "proxy-connection", "te", "trailer", "transfer-encoding", "upgrade"]
 
-RECORD = r"(?s)^WARC/1\.[01]\r\n(.*?)\r\n\r\n(.*)$"
-
 
 def parse_records(raw: DataFrame) -> DataFrame:
     """Columns of archive records given as text in ``record``; other columns pass through.
@@ -27,15 +25,19 @@ def parse_records(raw: DataFrame) -> DataFrame:
     Adds record_id, record_type, url, fetched_at, status, headers (names lower-cased) and content.  What
     does not start like a record has nulls.  Of repeated headers the last counts.
     """
-    head, block = F.regexp_extract("record", RECORD, 1), F.regexp_extract("record", RECORD, 2)
-    http = F.regexp_extract(block, r"(?s)^(HTTP/.*?)(?:\r\n\r\n|$)", 1)
-    parsed = raw.withColumns({"_head": header_map(head), "headers": header_map(http)})
+    # The archive's own headers, the stored answer's headers and its content stand between empty lines.
+    parts = raw.withColumn("_parts", F.split("record", "\r\n\r\n", 3))
+    part = lambda k: F.coalesce(F.get("_parts", F.lit(k)), F.lit(""))
+    parts = parts.withColumns({
+        "_top": F.when(part(0).rlike(r"^WARC/1\.[01]\r\n") & (F.size("_parts") > 1), part(0)).otherwise(""),
+        "_http": F.when(part(1).startswith("HTTP/"), part(1)).otherwise("")})
+    parsed = parts.withColumns({"_head": header_map(F.col("_top")), "headers": header_map(F.col("_http"))})
     named = lambda name: F.element_at("_head", name)
     return parsed.withColumns({
         "record_id": named("warc-record-id"), "record_type": named("warc-type"), "url": F.regexp_replace(named("warc-target-uri"), "^<|>$", ""),
-        "fetched_at": F.try_to_timestamp(named("warc-date")), "status": F.expr("try_cast(regexp_extract(regexp_extract(record, '(?s)\\r\\n\\r\\n(HTTP/.*)', 1), '^HTTP/[0-9.]+ ([0-9]{3})', 1) as int)"),
-        "content": F.when(http != "", F.regexp_extract(block, r"(?s)^HTTP/.*?\r\n\r\n(.*)$", 1)),
-    }).drop("_head")
+        "fetched_at": F.try_to_timestamp(named("warc-date")), "status": F.regexp_extract("_http", r"^HTTP/[0-9.]+ ([0-9]{3})", 1).try_cast("int"),
+        "content": F.when((F.col("_top") != "") & (F.col("_http") != ""), part(2)),
+    }).drop("_parts", "_top", "_http", "_head")
 
 
 def header_map(text: Column) -> Column:

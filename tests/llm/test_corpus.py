@@ -114,6 +114,11 @@ def test_page_text(spark):
     assert found[1] == "T&1\n\nLine two 1\n\nBold" and found[9] == ""
 
 
+def test_names_of_article_header_and_page_layout():
+    page = "<body class='with-sidebar'><div class='site-header'>Site</div><article><div class='entry-header'>Title</div>Text</article></body>"
+    assert [b["text"] for b in page_text.page_blocks(page) if not b["around"]] == ["Title", "Text"]
+
+
 def test_revisits(spark):
     head = "WARC/1.1\r\nWARC-Type: {}\r\nWARC-Record-ID: {}\r\nWARC-Target-URI: http://www.h.example/a\r\nWARC-Date: 2024-01-0{}T00:00:00Z\r\n\r\n"
     full = "HTTP/1.1 200 OK\r\nETag: \"{0}\"\r\nAge: 1\r\nContent-Type: text/html\r\n\r\nbody {0}"
