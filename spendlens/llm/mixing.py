@@ -139,7 +139,8 @@ def posteriors(docs: DataFrame, model: Classifier) -> DataFrame:
 def rate(history: list[np.ndarray], pull: float) -> Column:
     """A document's rate after the gradient steps so far, from its expected tokens per domain.
 
-    The rate starts at one; each step moves it against the gradient and back to zero if negative.
+    The rate starts at one; each step moves it against the gradient and back between zero and one, so
+    that no document is repeated.
     The steps are the same few numbers for all documents, so no rate has to be stored between them.
     """
     share = F.col("membership.posterior")
@@ -148,7 +149,7 @@ def rate(history: list[np.ndarray], pull: float) -> Column:
         return x
     steps = F.array(*[F.array(*[F.lit(float(v)) for v in g]) for g in history])
     slope = lambda g: F.aggregate(F.zip_with(share, g, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
-    return F.aggregate(steps, x, lambda r, g: F.greatest(F.lit(0.0), r - slope(g) - pull * (r - 1)))
+    return F.aggregate(steps, x, lambda r, g: F.least(F.lit(1.0), F.greatest(F.lit(0.0), r - slope(g) - pull * (r - 1))))
 
 
 def solve_rates(scored: DataFrame, domains: list[str], targets: dict[str, float], steps: int = 30, pull: float = 1e-3) -> tuple[Column, dict]:
@@ -170,14 +171,16 @@ def solve_rates(scored: DataFrame, domains: list[str], targets: dict[str, float]
     main = int(np.argmax(np.where(open_, weights, 0.0)))
     total = have[main] / weights[main] if open_.any() else have.sum()
     # With a document's share as its direction, weighted by its tokens, one step in this metric solves
-    # the problem but for the bound at zero.
+    # the problem but for the bounds.
     metric = np.linalg.pinv(gram + np.eye(d) * 1e-9 * max(1.0, have.sum()))
     history: list[np.ndarray] = []
-    wanted, reached = np.minimum(weights * total, have), have
+    wanted, reached, before = np.minimum(weights * total, have), have, np.inf
     for _ in range(steps):
         gap = reached - wanted
-        if np.abs(gap).sum() <= 1e-4 * max(1.0, total):
+        now = np.abs(gap).sum()
+        if now <= 1e-4 * max(1.0, total) or now > 0.98 * before:
             break
+        before = now
         history.append(metric @ gap)
         reached = np.array(scored.agg(*[c.alias(f"c{i}") for i, c in enumerate(each(rate(history, pull)))]).first()[:d])
     return rate(history, pull), {"wanted": dict(zip(domains, wanted)), "reached": dict(zip(domains, reached)), "steps": len(history)}
