@@ -111,41 +111,38 @@ def _blocks(pages: pa.Array) -> pa.Array:
     return pa.array([page_blocks(x.as_py()) if x.is_valid else [] for x in pages], kind)
 
 
-def templates(blocks: DataFrame, support: float = 0.5, least_pages: int = 5) -> DataFrame:
+def templates(cut: DataFrame, support: float = 0.5, least_pages: int = 5) -> DataFrame:
     """Template tokens per host: host, token.
 
-    ``blocks`` has host, page and the blocks.  A token is a path, or a path with the text of its
-    block.  Tokens of equal occurrence vectors are one class.  A class is valid if its tokens occur on at
-    least ``support`` of the host's pages; texts in it then belong to the template, while a path alone
-    only frames the slots within.  Hosts of under ``least_pages`` pages have no template.
+    ``cut`` has host and the blocks of each page.  A token is a path with the text of its block, outside
+    of marked articles and of what is left out anyway.  It belongs to the template if it occurs on at
+    least ``support`` of the host's pages.  Pages with the same text count once, so that copies of an
+    article do not make it a template.  Hosts of under ``least_pages`` such pages have none.
     """
-    one = blocks.select("host", "page", F.explode("blocks").alias("b"))
-    token = F.xxhash64("b.path", "b.text")
-    held = one.select("host", "page", token.alias("token")).groupBy("host", "page", "token").agg(F.count(F.lit(1)).alias("times"))
-    # The sum of one hash per page and count stands for the whole vector.
-    vector = F.sum(F.xxhash64("page", "times").cast("decimal(38,0)"))
-    vectors = held.groupBy("host", "token").agg(F.count(F.lit(1)).alias("pages"), vector.alias("vector")).where(F.col("pages") >= least_pages)
-    sizes = blocks.groupBy("host").agg(F.count(F.lit(1)).alias("of"))
-    classes = vectors.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.collect_set("token").alias("tokens"))
-    valid = classes.join(sizes, "host").where(F.col("pages") >= support * F.col("of"))
-    return valid.select("host", F.explode("tokens").alias("token"))
+    texts = F.transform(F.filter("blocks", lambda b: ~b["around"]), lambda b: b["text"])
+    tokens = F.transform(F.filter("blocks", lambda b: ~b["around"] & ~b["main"]), lambda b: F.xxhash64(b["path"], b["text"]))
+    pages = cut.select("host", F.xxhash64(texts).alias("page"), tokens.alias("tokens"))
+    held = pages.select("host", "page", F.explode("tokens").alias("token")).distinct()
+    counts = held.groupBy("host", "token").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= least_pages)
+    sizes = pages.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("of"))
+    return counts.join(sizes, "host").where(F.col("pages") >= support * F.col("of")).select("host", "token")
 
 
 def extract_text(pages: DataFrame, support: float = 0.5) -> DataFrame:
     """``pages`` with ``text``: the main text, its blocks joined by an empty line.
 
-    Needs url and html.  If a page marks its article, only blocks within it count; blocks of navigation,
-    adverts, notices, comments and of the host's template never do.  Null or empty html gives an empty
-    text.  Repeated rows are extracted alike.  Columns of the name ``text`` are replaced; all others
+    Needs url and html.  If a page marks its article, all blocks within it count and no others; else
+    those outside of the host's template do.  Blocks of navigation, adverts, notices and comments never
+    count.  Null or empty html gives an empty text.  Repeated rows are extracted alike.  Columns of the name ``text`` are replaced; all others
     pass through.
     """
     spark = pages.sparkSession
     ship_package(spark)
     host = F.regexp_extract(F.coalesce("url", F.lit("")), r"://([^/?#]*)", 1)
     kept = [c for c in pages.columns if c not in ("html", "text")]
-    cut = pages.select(*[F.col(c) for c in kept], host.alias("_host"), F.xxhash64("url", "html").alias("_page"), F.arrow_udf(_blocks, BLOCKS)("html").alias("_blocks"))
+    cut = pages.select(*[F.col(c) for c in kept], host.alias("_host"), F.arrow_udf(_blocks, BLOCKS)("html").alias("_blocks"))
     cut = stored(cut, "page-blocks")
-    found = stored(templates(cut.select(F.col("_host").alias("host"), F.col("_page").alias("page"), F.col("_blocks").alias("blocks")), support), "templates")
+    found = stored(templates(cut.select(F.col("_host").alias("host"), F.col("_blocks").alias("blocks")), support), "templates")
     # A host's template is a small part of one page; all of a host's tokens go to each of its pages.
     by_host = found.groupBy("host").agg(F.collect_set("token").alias("_template"))
     joined = cut.join(by_host, cut["_host"] == by_host["host"], "left").drop("host") if "host" not in kept else cut.join(
@@ -153,8 +150,9 @@ def extract_text(pages: DataFrame, support: float = 0.5) -> DataFrame:
     marked = F.exists("_blocks", lambda b: b["main"] & ~b["around"])
     none = F.array().cast("array<bigint>")
     own = joined.withColumn("_marked", marked).withColumn("_template", F.coalesce("_template", none))
-    slots = F.filter("_blocks", lambda b: ~b["around"] & (b["main"] | ~F.col("_marked")) & ~F.array_contains("_template", F.xxhash64(b["path"], b["text"])))
-    return own.select(*kept, F.concat_ws("\n\n", F.transform(slots, lambda b: b["text"])).alias("text"))
+    repeated = lambda b: F.array_contains("_template", F.xxhash64(b["path"], b["text"]))
+    content = F.filter("_blocks", lambda b: ~b["around"] & (b["main"] | ~F.col("_marked") & ~repeated(b)))
+    return own.select(*kept, F.concat_ws("\n\n", F.transform(content, lambda b: b["text"])).alias("text"))
 
 
 def run_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
