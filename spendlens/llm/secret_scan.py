@@ -24,8 +24,8 @@ STRONG = [
 
 # Reported only in company: kind and pattern.
 WEAK = [
-    ("identifier", r"(?i)\b(?:user(?:name)?|login|client_?id|account_?id|access_?key(?:_?id)?)\b[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9@._-]{3,64}"),
-    ("credential", r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[A-Z])(?=[A-Za-z0-9+/]*[a-z])[A-Za-z0-9+/]{20,64}={0,2}(?![A-Za-z0-9+/=_-])"),
+    ("identifier", r"(?i)\b(?:user(?:name)?|login|client_?id|account_?(?:id|name)|access_?key(?:_?id)?)\b[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9@._-]{3,64}"),
+    ("credential", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[A-Z])(?=[A-Za-z0-9+/]*[a-z])[A-Za-z0-9+/]{20,}+={0,2}(?![A-Za-z0-9+/=_-])"),
     ("endpoint", r"(?i)\b(?:(?:https?|ftp|ssh|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[A-Za-z0-9._:-]+|(?:host|endpoint|server)\x20*[:=]\x20*[A-Za-z0-9._-]+)"),
 ]
 
