@@ -60,27 +60,29 @@ def link_parts(found: DataFrame, scope: int = 200) -> DataFrame:
     """Weak parts with company: doc_id, kind, start, end.
 
     A weak secret needs an identifier within ``scope`` characters, a weak identifier needs a secret, and
-    an endpoint needs both.  Parts meet in stretches of ``scope`` characters, each looking into its
-    own and the two beside it; only the existence of a partner is asked for, so many parts in one
-    place do not multiply.
+    an endpoint needs both.  Parts meet in stretches of ``scope`` characters: a weak part stands in those
+    of its first and last character, a partner in all that lie within its reach before its start and after
+    its end.  Only the existence of a partner is asked for, so many parts in one place do not multiply.
     """
     part = found.select("doc_id", F.explode(F.concat("strong", "weak")).alias("p")).select("doc_id", "p.*").distinct()
     roles = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
-    part = stored(part.withColumns({"role": roles[F.col("kind")], "cell": F.floor(F.col("start") / scope)}), "credential-parts")
+    part = stored(part.withColumn("role", roles[F.col("kind")]), "credential-parts")
+    stretches = lambda *places: F.explode(F.array_distinct(F.array(*[F.floor(x / scope) for x in places])))
 
     def near(df: DataFrame, role: str) -> DataFrame:
         other = part.where(F.col("role") == role).select(
             F.col("doc_id").alias("_doc"), F.col("start").alias("_start"), F.col("end").alias("_end"),
-            F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)).alias("_cell"))
+            stretches(F.col("start") - scope - 1, F.col("start") - 1, F.col("end"), F.col("end") + scope).alias("_cell"))
+        placed = df.withColumn("cell", stretches(F.col("start"), F.col("end") - 1))
         apart = F.greatest(F.col("_start") - F.col("end"), F.col("start") - F.col("_end"))
         overlap = (F.col("_start") < F.col("end")) & (F.col("start") < F.col("_end"))
-        return df.join(other, (df["doc_id"] == other["_doc"]) & (df["cell"] == other["_cell"]) & (apart <= scope) & ~overlap, "left_semi")
+        return placed.join(other, (F.col("doc_id") == F.col("_doc")) & (F.col("cell") == F.col("_cell")) & (apart <= scope) & ~overlap, "left_semi").drop("cell")
 
     weak = lambda kind: part.where(F.col("kind") == kind)
     linked = near(weak("credential"), "identifier").unionByName(near(weak("identifier"), "secret")).unionByName(
         near(near(weak("endpoint"), "identifier"), "secret"))
     span = ["doc_id", "kind", "start", "end"]
-    linked = stored(linked.select(span), "linked-parts")
+    linked = stored(linked.select(span).distinct(), "linked-parts")
     # A weak part that overlaps a strong one says nothing new; both meet in a stretch that they share.
     cells = F.explode(F.sequence(F.floor(F.col("start") / scope), F.floor((F.col("end") - 1) / scope)))
     strong = part.where(F.col("kind").isin([k for k, *_ in STRONG])).select(

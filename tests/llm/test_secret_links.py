@@ -15,3 +15,15 @@ def test_assigned_and_long_values(spark):
     account = "AccountName=example;AccountKey="
     found = spans(spark, [f"AWS_ACCESS_KEY_ID={ACCESS}\nAWS_SECRET_ACCESS_KEY={VALUE}", f"{account}{VALUE * 2}aB3dE6==", f"AWS_SECRET_ACCESS_KEY={VALUE}"])
     assert found == ["access:18:38,credential:61:101", "identifier:0:19,credential:31:119", ""]
+
+
+def test_links_do_not_depend_on_place(spark):
+    shifts = range(0, 400, 19)
+    near = [" " * s + ACCESS + " " * 200 + VALUE for s in shifts] + [" " * s + VALUE + " " * 200 + ACCESS for s in shifts]
+    assert all("credential" in x for x in spans(spark, near))
+    far = [" " * s + ACCESS + " " * 201 + VALUE for s in shifts] + [" " * s + VALUE + " " * 201 + ACCESS for s in shifts]
+    assert not any("credential" in x for x in spans(spark, far))
+
+
+def test_long_part_meets_what_follows(spark):
+    assert spans(spark, [VALUE * 12 + " login: alice"]) == ["credential:0:480,identifier:481:493"]
