@@ -1,14 +1,13 @@
-"""Main text of web pages, found by comparing the pages of a host.
+"""Main text of web pages, found by their markup and by comparing the pages of a host.
 
-Every page is cut into blocks, each with its path of tags.  The markup tokens of a host's pages (tags
-and attributes with their path, and the words of short blocks) have an occurrence vector: how often
-each page holds them.  Tokens that share a vector form an equivalence class; a class that occurs
-alike on most pages is part of the host's template.  The template says which regions repeat around the
-page's own content; what stands in its remaining slots, outside of navigation and the like, is the
-main text.
+Every page is cut into blocks of text, each with its path of tags.  Regions named as navigation,
+adverts, comments and the like are left out.  If a page marks its article, that is its main text.
+Otherwise blocks that stand with the same text at the same path on many pages of a host are taken for
+the host's template, and the rest is the main text.  Texts that differ from page to page, such as
+dates and counters, are therefore only left out if their region is named or lies outside a marked article.
 
-Vectors are never built as such.  Each is reduced to a sum of hashes over its pages, which adds up
-in any order, so a host with a third of all pages is counted in parts on many machines.
+Blocks are compared by hashes that are counted in parts, so a host with a third of all pages is
+handled by many machines.
 """
 
 from __future__ import annotations
