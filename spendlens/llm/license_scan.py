@@ -72,7 +72,7 @@ LICENSES = [
 ]
 
 # What every signature contains some of; texts without it are passed over in one reading.
-HINT = r"(?i)licen[cs]e|gpl|mpl|gfdl|cddl|eupl|wtfpl|epl-|cc.by|cc0|creative\s+commons|public\s+domain|rights\s+reserved"
+HINT = r"(?i)licen[cs]e|gpl|mpl|gfdl|cddl|eupl|wtfpl|epl-|cc[\s-]+by|cc0|creative\s+commons|public\s+domain|rights\s+reserved"
 
 # Signature forms: priority (1 first), certainty, pattern around a licence's name or identifier.
 FORMS = [
@@ -134,8 +134,10 @@ def detections(docs: DataFrame) -> DataFrame:
     rules = spark.createDataFrame(signatures(), "keyword string, priority int, certainty double, label string, pattern string")
     keywords = sorted({r[0] for r in signatures()})
     docs = docs.where(F.col("text").rlike(HINT))
+    # Rules accept any run of white space between words, so each run becomes one space for the keywords.
+    spaced = F.regexp_replace(F.translate("text", "\n\t\r\f\v-", " " * 6), " {2,}", " ")
     # As an exploded value, the lower-cased text is made once and not again for every keyword.
-    plain = docs.select("doc_id", "text", F.explode(F.array(F.lower(F.translate("text", "\n\t\r-", "    ")))).alias("_plain"))
+    plain = docs.select("doc_id", "text", F.explode(F.array(F.lower(spaced))).alias("_plain"))
     held = [F.when(F.contains("_plain", F.lit(k.replace("-", " ").replace("?", " "))), k) for k in keywords]
     gated = plain.withColumn("_keys", F.array_compact(F.array(*held))).drop("_plain")
     # The rules are a fixed list of a few hundred, so they are sent to every task.
