@@ -23,6 +23,7 @@ import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +41,18 @@ MANIFEST_SCHEMA = "shard long, n_documents long, n_tokens long, n_sequences long
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("offset", pa.int64()), ("n_tokens", pa.int64())])
 
 
+# Byte-level vocabularies write bytes without a printable Latin-1 character as the characters from 256 on.
+PRINTABLE = {b: 256 + n for n, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
+
+
 class WordEncoder:
     """Encodes texts by encoding each distinct word once.
 
     The vocabulary must treat white space as a mere separator, so that a text's ids are those of
     its white-space-separated words one after the other; ``check`` compares both ways on a text.
-    The memory for words is bounded: after ``most`` words a new one starts, which takes over the words
-    that still occur from the one before, so frequent words stay known.
+    Where the vocabulary ignores case, so does the memory.  It is bounded: after
+    ``most`` words a new one starts, which takes over the words that still occur from the one before, so
+    frequent words stay known.
     """
 
     def __init__(self, tokenizer_json: str, most: int = 800_000):
@@ -55,21 +61,65 @@ class WordEncoder:
 
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer_json), most
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.codes = [k.to_bytes(self.dtype.itemsize, "little") for k in range(self.tokenizer.get_vocab_size())]
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.ignores_case = ids("The QUICK Fox") == ids("the quick fox")
+        # Whether the model alone, without the steps around it, gives the ids of words in small letters,
+        # and whether a comma or full stop behind a word is encoded on its own.
+        samples = ("a", "quick", "unthinkingly", "qzxv", "élève", "größe", "señor", "слово")
+        self.plain = all(self._by_model(w.encode()) == np.array(ids(w), self.dtype).tobytes() for w in samples)
+        self.marks = tuple(m for m in (b",", b".") if all(ids(w + m.decode()) == ids(w) + ids(m.decode()) for w in samples))
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The text's ids, little-endian, in the smallest type that holds the vocabulary."""
+        if self.ignores_case:
+            small = text.lower()
+            if not any(t in small for t in self.special):  # these are recognised only as they are written
+                text = small
         words = text.split()
-        missing = [w for w in dict.fromkeys(words) if w not in self.known]
-        if len(self.known) + len(missing) > self.most:
-            self.older, self.known, missing = self.known, {}, list(dict.fromkeys(words))
-        if self.older:
-            self.known.update((w, self.older[w]) for w in missing if w in self.older)
-            missing = [w for w in missing if w not in self.known]
-        for k in range(0, len(missing), 4096):
-            self._learn(missing[k:k + 4096])
-        return b"".join(map(self.known.__getitem__, words))
+        found = list(map(self.known.get, words))
+        if None in found:
+            new = [k for k, ids in enumerate(found) if ids is None]
+            self._know({words[k] for k in new})
+            for k in new:
+                found[k] = self.known[words[k]]
+        return b"".join(found)
+
+    def _know(self, words: set[bytes]) -> None:
+        """Bring new words into memory."""
+        if len(self.known) + len(words) > self.most:
+            self.older, self.known = self.known, {}
+        rest = []
+        for w in words:
+            ids = self.older.get(w)
+            if ids is None and self.plain:
+                body, mark = (w[:-1], w[-1:]) if w.endswith(self.marks) else (w, b"")
+                ids = self._by_model(body)
+                if ids is not None and mark:
+                    ids += self._by_model(mark)
+            if ids is None:
+                rest.append(w)
+            else:
+                self.known[w] = ids
+        for k in range(0, len(rest), 4096):
+            self._learn(rest[k:k + 4096])
+
+    def _by_model(self, word: bytes) -> bytes | None:
+        """The ids of a word in small letters, or of a mark; None for words that need the steps before the model.
+
+        The model sees each UTF-8 byte as one printable character.
+        """
+        if not (word.isalpha() and word.islower()) and word not in (b"", b",", b"."):
+            text = word.decode(errors="replace")
+            if self.ignores_case and max(text, default="") < "\u0130":  # beyond it, small letters depend on their neighbours
+                text = text.lower()
+            if not (text.isalpha() and text == text.lower() and is_normalized("NFC", text)):
+                return None
+            word = text.encode()
+        return b"".join([self.codes[t.id] for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(PRINTABLE))])
 
     def _learn(self, words: list[bytes], together: int = 32) -> None:
         """Encode new words, several in one call, and cut the ids apart where the words end."""

@@ -68,6 +68,32 @@ def test_token_files_round_trip(spark, docs):
         start += len(ids)
 
 
+def test_sequences_and_masks_at_any_place(spark, docs, tmp_path):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    manifest = token_files.write_token_files(docs.repartition(3), str(tmp_path / "out"), path, length=64, batch_rows=4).orderBy("shard").collect()
+    texts = [r["text"] or "" for r in docs.orderBy("doc_id").collect()]
+    wanted = np.concatenate([[*Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids, 1] for t in texts])
+    at = 0
+    for r in manifest:
+        reader = token_files.open_file(str(tmp_path / "out"), r["sequences_file"])
+        for k in reversed(range(r["n_sequences"])):
+            ids, mask = token_files.sequence(reader, k, batch_rows=4)
+            first = at + 64 * k
+            here = wanted[first:min(first + 64, at + r["n_tokens"])]
+            assert len(ids) == len(mask) == 64 and mask.sum() == len(here) and (ids[mask] == here).all() and not ids[~mask].any()
+        at += r["n_tokens"]
+    assert at == len(wanted)
+
+
+@pytest.mark.parametrize("text", [
+    "<|ENDOFTEXT|> a, b.", "x<|endoftext|>y Z.", "a.. b,. c),\nd, ", "É, é. ß, İ. ΑΣ ς. ", "it's, we'll. n't,", "end.", "e\u0301te, ﬁ. ǅ, x\u200b.", "A\x00, b.\x0b c,"])
+def test_words_encoded_apart_equal_whole_texts(text):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        token_files.WordEncoder(f.read()).check(text)
+
+
 def test_small_word_memory_gives_the_same_ids():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         encoder = token_files.WordEncoder(f.read(), most=40)
