@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.calendar import day_start
+from ..functions.calendar import day_start, month_key
 from ..functions.money import div_round, money, sql_round
 from ..sources.tables import ledger, read_table
 from .grouping import attach
@@ -81,6 +81,23 @@ def budget_vs_actual(txn: DataFrame, budgets: DataFrame, month: str) -> DataFram
                     F.when(budget > 0, variance.cast("double") / budget.cast("double") * 100).otherwise(0.0).alias("variance_pct"))
 
 
+def budget_periods(budgets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The months for which each budget is in force: those of ledgers' own budgets and those of the defaults.
+
+    A budget counts from the month it is set in until the month in which its ledger and category get
+    another one: budget, from_month, to_month (exclusive), with the keys before them.
+    """
+    dated = budgets.withColumn("from_month", month_key("set_at"))
+
+    def periods(rows: DataFrame, keys: list[str]) -> DataFrame:
+        later = F.lead("from_month").over(Window.partitionBy(*keys).orderBy("from_month"))
+        return _latest(rows, [*keys, "from_month"]).withColumn("to_month", F.coalesce(later, F.lit("9999-99"))).select(
+            *keys, "budget", "from_month", "to_month")
+
+    return (periods(dated.where(F.col("ledger_id").isNotNull()), ["ledger_id", "category"]),
+            periods(dated.where(F.col("ledger_id").isNull()), ["category"]))
+
+
 def run_budget_vs_actual(spark: SparkSession, data_dir: str, month: str = "2025-06") -> DataFrame:
     return budget_vs_actual(ledger(spark, data_dir), read_table(spark, data_dir, "budgets"), month)
 

@@ -144,13 +144,14 @@ def latest_run(spark: SparkSession, base: str) -> str | None:
     return os.path.join(base, runs[-1]) if runs else None
 
 
-def write_batch_once(df: DataFrame, target: str, batch_id: int) -> None:
-    """Write a micro-batch as a new attempt; readers take one complete attempt per batch.
+def write_batch_once(df: DataFrame, target: str, batch_id: int) -> str:
+    """Write a micro-batch as a new attempt and return its folder; readers take one complete attempt per batch.
 
     A replayed batch is written again, as the stream's state is only committed by reading it all.
     """
-    base = os.path.join(target, f"batch_id={batch_id}")
-    df.write.mode("errorifexists").parquet(os.path.join(base, f"attempt={uuid.uuid4().hex}"))
+    folder = os.path.join(target, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(folder)
+    return folder
 
 
 def read_batches(spark: SparkSession, target: str) -> DataFrame | None:
