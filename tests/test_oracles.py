@@ -2,7 +2,7 @@
 
 import pytest
 
-from spendlens.operators import anomalies, browse, budgets, enrich, filters, imports, peers, summaries, trends
+from spendlens.operators import anomalies, backtest, browse, budgets, enrich, filters, imports, merchants, peers, summaries, trends
 from spendlens.plans import ledger_tables, statements
 from tests.oracle import compare, duck_rows
 
@@ -26,6 +26,7 @@ CASES = [
     (browse, "browse_ledger"), (filters, "search_descriptions"), (summaries, "filter_domains"),
     (trends, "category_forecast"), (ledger_tables, "ledger_merge"), (ledger_tables, "export_ledger_csv"),
     (ledger_tables, "latest_pages"), (browse, "latest_transactions"), (imports, "ledger_dedup_report"), (peers, "peer_comparison"),
+    (merchants, "merchant_directory"), (backtest, "forecast_backtest"),
 ]
 
 
