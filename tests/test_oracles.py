@@ -3,7 +3,7 @@
 import pytest
 
 from spendlens.operators import anomalies, backtest, browse, budgets, enrich, filters, imports, merchants, peers, summaries, trends
-from spendlens.plans import ledger_tables, statements
+from spendlens.plans import exports, ledger_tables, statements
 from tests.oracle import compare, duck_rows
 
 CASES = [
@@ -27,6 +27,7 @@ CASES = [
     (trends, "category_forecast"), (ledger_tables, "ledger_merge"), (ledger_tables, "export_ledger_csv"),
     (ledger_tables, "latest_pages"), (browse, "latest_transactions"), (imports, "ledger_dedup_report"), (peers, "peer_comparison"),
     (merchants, "merchant_directory"), (backtest, "forecast_backtest"),
+    (exports, "export_filtered_csv"),
 ]
 
 
