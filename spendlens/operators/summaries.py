@@ -631,7 +631,14 @@ def ledgers_with_duplicates(report: DataFrame) -> DataFrame:
 
 
 def run_data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return data_quality_report(read_table(spark, data_dir, "ledger_txn"))
+    """Write the report as a new run, and beside it the ledgers flagged for repeated rows; return the report."""
+    from ..plans.storage import new_run_folder, source_table_path
+    target = new_run_folder(source_table_path(spark, data_dir, "quality-report"))
+    data_quality_report(read_table(spark, data_dir, "ledger_txn")).write.mode("errorifexists").parquet(target)
+    report = spark.read.parquet(target)
+    flagged = ledgers_with_duplicates(report).select("ledger_id", "duplicate_rows")
+    flagged.write.mode("errorifexists").parquet(new_run_folder(source_table_path(spark, data_dir, "duplicate-ledgers")))
+    return report
 
 
 DATA_QUALITY_REPORT_SQL = f"""

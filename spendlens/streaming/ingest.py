@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.calendar import day_of
 from ..functions.money import money
 from ..functions.rules import load_rules
-from ..operators.cleaning import clean_records, has, usable, with_roles
+from ..operators.cleaning import clean_records, with_roles
+from ..plans.ledger_tables import rejected_files
 from ..plans.storage import full_path, read_batches, write_batch_once
 from ..session import checkpoint_dir
 from ..sources.uploads import parse_uploads, raw_cells, records
@@ -119,7 +120,7 @@ def daily_totals_table(spark: SparkSession, target: str) -> DataFrame:
 def start_upload_ingest(spark: SparkSession, landing: str, root: str, rules: DataFrame, as_of: str = "2026-01-01",
                         files_per_batch: int | None = None, checkpoint: str | None = None) -> StreamingQuery:
     """Clean each arriving upload file once into ``root/ledger``, with ``root/quarantine`` for
-    dropped records and ``root/rejected`` for files without an amount or description column."""
+    dropped records and ``root/rejected`` for files that cannot give rows, as in ``ingest_uploads``."""
     compiled = load_rules(rules)
     files = read_landing(spark, landing, UPLOAD_SCHEMA, files_per_batch)
 
@@ -134,11 +135,7 @@ def start_upload_ingest(spark: SparkSession, landing: str, root: str, rules: Dat
             raw_cells().alias("cells"),
         ), os.path.join(root, "quarantine"), batch_id)
         cleaned.unpersist()
-        heads = with_roles(parsed.where(F.col("row_no") == -1))
-        reason = F.concat_ws(" and ", F.array_compact(F.array(
-            F.when(~has("amount"), F.lit("no amount column")), F.when(~has("description"), F.lit("no description column")))))
-        write_batch_once(heads.where(~usable()).select("file_id", "ledger_id", reason.alias("reason")),
-                         os.path.join(root, "rejected"), batch_id)
+        write_batch_once(rejected_files(batch, parsed, ("csv", "json")), os.path.join(root, "rejected"), batch_id)
         parsed.unpersist()
 
     builder = files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint or stream_checkpoint(spark, root))
