@@ -2,8 +2,7 @@
 
 A classifier fitted on labelled documents gives each document its probabilities of belonging to
 each domain.  Each document then gets a rate, the number of times it is expected to appear, such
-that the expected tokens per domain come as close as possible to the targets, while rates stay
-near one.  That is a least-squares problem with one unknown per document; it is solved by projected
+that the expected tokens per domain match the targets, while rates stay near one.  That is a least-squares problem with one unknown per document; it is solved by projected
 gradient steps, each of which sums one small vector over the cluster.
 """
 
@@ -136,71 +135,87 @@ def posteriors(docs: DataFrame, model: Classifier) -> DataFrame:
     return docs.withColumn("membership", F.arrow_udf(_scorer(sent), "struct<posterior: array<double>, n_words: long>")("text"))
 
 
-def rate(history: list[np.ndarray], pull: float) -> Column:
+def rate(history: list[np.ndarray]) -> Column:
     """A document's rate after the gradient steps so far, from its expected tokens per domain.
 
-    The rate starts at one; each step moves it against the gradient and back between zero and one, so
-    that no document is repeated.
-    The steps are the same few numbers for all documents, so no rate has to be stored between them.
+    The rate starts at one; each step moves it against the gradient, but not below zero.  The steps are the
+    same few numbers for all documents, so no rate has to be stored between them.
     """
-    share = F.col("membership.posterior")
-    x = F.lit(1.0)
     if not history:
-        return x
+        return F.lit(1.0)
     steps = F.array(*[F.array(*[F.lit(float(v)) for v in g]) for g in history])
-    slope = lambda g: F.aggregate(F.zip_with(share, g, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
-    return F.aggregate(steps, x, lambda r, g: F.least(F.lit(1.0), F.greatest(F.lit(0.0), r - slope(g) - pull * (r - 1))))
+    slope = lambda g: F.aggregate(F.zip_with(F.col("membership.posterior"), g, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
+    return F.aggregate(steps, F.lit(1.0), lambda r, g: F.greatest(F.lit(0.0), r - slope(g)))
 
 
-def solve_rates(scored: DataFrame, domains: list[str], targets: dict[str, float], steps: int = 30, pull: float = 1e-3) -> tuple[Column, dict]:
-    """Rates whose expected tokens per domain match the targets, and what was reached.
+def solve_rates(scored: DataFrame, domains: list[str], targets: dict[str, float], steps: int = 60) -> tuple[Column, dict]:
+    """Rates whose expected tokens per domain match the targets, with the totals wanted and reached.
 
-    The domain with the largest target is used whole and sets the total; a domain that holds less than
-    its share of it is used whole too, so that nothing has to be repeated.  Residuals
+    The domain with the largest target keeps its tokens and thereby sets the total; of equal ones, the one that gives
+    the smaller total.  The others are thinned out or, where they hold too little, repeated.  Residuals
     are measured in the metric of the domains' own covariance, so a few steps suffice whatever the
-    sizes of the domains.  Domains without a target get none.
+    sizes of the domains.  Domains without a target get none; those without tokens cannot be had.
     """
     n, p = F.col("membership.n_words").cast("double"), F.col("membership.posterior")
     d = len(domains)
     each = lambda w: [F.coalesce(F.sum(w * n * p[i]), F.lit(0.0)) for i in range(d)]
-    gram = [F.coalesce(F.sum(n * p[i] * p[j]), F.lit(0.0)) for i in range(d) for j in range(d)]
-    first = scored.agg(*[c.alias(f"c{i}") for i, c in enumerate(each(F.lit(1.0)) + gram)]).first()
-    have, gram = np.array(first[:d]), np.array(first[d:]).reshape(d, d)
-    weights = np.array([targets.get(x, 0.0) for x in domains])
-    open_ = (have > 0) & (weights > 0)
-    main = int(np.argmax(np.where(open_, weights, 0.0)))
-    total = have[main] / weights[main] if open_.any() else have.sum()
-    # With a document's share as its direction, weighted by its tokens, one step in this metric solves
-    # the problem but for the bounds.
-    metric = np.linalg.pinv(gram + np.eye(d) * 1e-9 * max(1.0, have.sum()))
+    gram = lambda w: [F.coalesce(F.sum(F.when(w > 0, n * p[i] * p[j])), F.lit(0.0)) for i in range(d) for j in range(d)]
+    ask = lambda w: np.array(scored.agg(*[c.alias(f"c{i}") for i, c in enumerate(each(w) + gram(w))]).first(), np.float64)
+    found = ask(F.lit(1.0))
+    weights = np.array([max(0.0, targets.get(x, 0.0)) for x in domains])
+    open_ = (found[:d] > 0) & (weights > 0)
+    if not open_.any():
+        return F.lit(1.0), {"wanted": dict.fromkeys(domains, 0.0), "reached": dict(zip(domains, found[:d])), "steps": 0}
+    main = min(np.flatnonzero(open_), key=lambda k: (-weights[k], found[k]))
+    wanted = np.where(open_, weights / weights[main] * found[main], 0.0)
     history: list[np.ndarray] = []
-    wanted, reached, before = np.minimum(weights * total, have), have, np.inf
-    for _ in range(steps):
-        gap = reached - wanted
-        now = np.abs(gap).sum()
-        if now <= 1e-4 * max(1.0, total) or now > 0.98 * before:
-            break
-        before = now
-        history.append(metric @ gap)
-        reached = np.array(scored.agg(*[c.alias(f"c{i}") for i, c in enumerate(each(rate(history, pull)))]).first()[:d])
-    return rate(history, pull), {"wanted": dict(zip(domains, wanted)), "reached": dict(zip(domains, reached)), "steps": len(history)}
+    while len(history) < steps and np.abs(found[:d] - wanted).sum() > 1e-3 * wanted.sum():
+        # With a document's share as its direction, weighted by its tokens, a step in the metric of the documents
+        # still in use solves the problem but for those that it brings to zero.
+        metric = np.linalg.pinv(found[d:].reshape(d, d) + np.eye(d) * 1e-9 * max(1.0, found[:d].sum()))
+        history.append(metric @ (found[:d] - wanted))
+        found = ask(rate(history))
+    return rate(history), {"wanted": dict(zip(domains, wanted)), "reached": dict(zip(domains, found[:d])), "steps": len(history)}
 
 
-def assign_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
-    """``docs`` with ``membership``, ``rate`` and ``copies``, the whole number of times to use it.
+@dataclass
+class Mixture:
+    """How to mix documents: the classifier, each document's rate from its memberships, and the token totals."""
+
+    model: Classifier
+    rate: Column
+    totals: dict
+    memberships: DataFrame  # doc_id, membership
+
+    def rated(self, scored: DataFrame) -> DataFrame:
+        """Documents with ``membership``, their ``rate`` and ``copies``, the whole number of times to use them.
+
+        ``copies`` is the rate rounded up or down by a hash of ``doc_id``, so its mean is the rate and runs agree.
+        """
+        draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+        return scored.withColumn("rate", self.rate).withColumn("copies", F.floor(F.col("rate") + draw))
+
 
-    ``copies`` is the rate rounded up or down by a hash of ``doc_id`` and text, so its mean is the rate
-    and runs agree.  A null or empty text has no tokens; its rate only follows its probabilities.
-    Without any labelled document all rates are one.  Columns of the names added are replaced.
+def fit_mixture(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> Mixture:
+    """Find the rates at which the tokens of each domain match ``targets``, their shares of the mixture.
+
+    Only ids and memberships are stored, not texts.  Without documents of two domains among the
+    labelled ones all rates are one.
     """
     model = fit(docs, label_domains(labels))
-    scored = stored(posteriors(docs, model), "memberships")
-    if len(model.domains) < 2:
-        chosen = F.lit(1.0)
-    else:
-        chosen, _ = solve_rates(scored, model.domains, TARGETS if targets is None else targets)
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    return scored.withColumn("rate", F.round(chosen, 2)).withColumn("copies", F.floor(F.col("rate") + draw))
+    scored = stored(posteriors(docs.select("doc_id", "text"), model).select("doc_id", "membership"), "memberships")
+    chosen, totals = solve_rates(scored, model.domains, TARGETS if targets is None else targets) if len(model.domains) > 1 else (F.lit(1.0), {})
+    return Mixture(model, chosen, totals, scored)
+
+
+def assign_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
+    """``docs`` with ``membership``, ``rate`` and ``copies`` (:class:`Mixture`).
+
+    A null or empty text has no tokens; its rate only follows its probabilities.  Columns of the names added are
+    replaced.
+    """
+    mixture = fit_mixture(docs, labels, targets)
+    return mixture.rated(posteriors(docs, mixture.model))
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
@@ -210,7 +225,8 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = N
 
 
 def run_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Domain probabilities, rate and copies of every document."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    rated = assign_rates(docs, read_table(spark, data_dir, "labels"))
-    return rated.select("doc_id", F.col("membership.n_words").alias("n_words"), F.col("membership.posterior").alias("posterior"), "rate", "copies")
+    """Domain probabilities, rate and copies of every document, with the token totals wanted and reached by domain."""
+    mixture = fit_mixture(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    totals = [F.create_map(*[F.lit(x) for pair in mixture.totals.get(kind, {}).items() for x in (pair[0], float(pair[1]))]).cast("map<string,double>").alias(kind)
+              for kind in ("wanted", "reached")]
+    return mixture.rated(mixture.memberships).select("doc_id", F.col("membership.n_words").alias("n_words"), F.col("membership.posterior").alias("posterior"), "rate", "copies", *totals)

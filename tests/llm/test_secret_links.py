@@ -1,5 +1,10 @@
 """Credential parts and their company; all credentials are made up for the test."""
 
+import re
+
+from pyspark.sql import functions as F
+
+from spendlens.llm.places import with_places
 from spendlens.llm import secret_scan
 
 ACCESS = "AKIA" + "MADEUPFORTESTS00"
@@ -27,3 +32,11 @@ def test_links_do_not_depend_on_place(spark):
 
 def test_long_part_meets_what_follows(spark):
     assert spans(spark, [VALUE * 12 + " login: alice"]) == ["credential:0:480,identifier:481:493"]
+
+
+def test_places_equal_a_regex_search(spark):
+    texts = ["aé1bb22 333x", "", "none", None, "7" * 5 + "ü8", " ".join(f"x{i}" for i in range(1500)), "é" + "12 a" * 700]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    for group, pattern in ((0, "[0-9]+"), (1, "([0-9])[0-9]*")):
+        for r in with_places(rows, "places", F.col("text"), F.lit(pattern), group).collect():
+            assert [tuple(p) for p in r["places"]] == [(m.start(), m.end(), m.group(group)) for m in re.finditer(pattern, r["text"] or "")]
