@@ -17,9 +17,10 @@ from .storage import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 
-# Measures judged by adaptive thresholds, all shares from 0 to 1 where high is bad, with the
-# smallest spread a group is taken to have (a group of equal documents has none of its own).
-MEASURES = {"mark_share": 0.02, "symbol_share": 0.01, "dup_line_share": 0.1, "repeat_share": 0.08}
+# Measures judged by adaptive thresholds, all shares from 0 to 1 where high is bad: the rank up to which
+# a group's documents count as usual, and the spread assumed where they are all equal up to it.
+# Repetition is rare, so its ranks are high: below them most groups have none.
+MEASURES = {"mark_share": (0.8, 0.02), "symbol_share": (0.8, 0.01), "dup_line_share": (0.95, 0.1), "repeat_share": (0.9, 0.08)}
 
 
 def repeated_words(windows: Column, ordered: Column) -> Column:
@@ -73,10 +74,11 @@ def sketches(measured: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(f"quality.{m}").alias(m) for m in MEASURES])
 
 
-def thresholds(groups: DataFrame, spread: float = 6.0, least: int = 200) -> DataFrame:
+def thresholds(groups: DataFrame, spread: float = 8.0, least: int = 200) -> DataFrame:
     """The highest accepted value of each measure per language and source, from their sketches.
 
-    It is the median plus ``spread`` times the distance from median to upper quartile.  Groups of
+    It is the median plus ``spread`` times the distance from the median to the measure's upper rank, both
+    read off the group's own sketch.  Groups of
     under ``least`` documents use the merged sketch of their language, and languages of under
     ``least`` documents the merged sketch of all.
     """
@@ -85,12 +87,13 @@ def thresholds(groups: DataFrame, spread: float = 6.0, least: int = 200) -> Data
     whole = groups.agg(*[x.alias(f"{m}_all") for x, m in zip(merged, MEASURES)])
     joined = groups.join(by_lang.crossJoin(F.broadcast(whole)).withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")))
 
-    def limit(m: str, floor: float) -> Column:
+    def limit(m: str, rank: float, none: float) -> Column:
         sketch = F.when(F.col("n") >= least, F.col(m)).when(F.col("n_lang") >= least, F.col(f"{m}_lang")).otherwise(F.col(f"{m}_all"))
-        q = lambda rank: F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
-        return (q(0.5) + spread * F.greatest(q(0.75) - q(0.5), F.lit(floor))).alias(f"most_{m}")
+        q = lambda r: F.kll_sketch_get_quantile_double(sketch, F.lit(r))
+        own = q(rank) - q(0.5)
+        return (q(0.5) + spread * F.when(own > 0, own).otherwise(none)).alias(f"most_{m}")
 
-    return joined.select("lang", "source", *[limit(m, floor) for m, floor in MEASURES.items()])
+    return joined.select("lang", "source", *[limit(m, *usual) for m, usual in MEASURES.items()])
 
 
 def judge(measured: DataFrame) -> DataFrame:
