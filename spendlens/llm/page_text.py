@@ -1,19 +1,23 @@
-"""Main text of web pages, found by their markup and by comparing the pages of a host.
+"""Main text of web pages, found by their markup and by the template that the pages of a host share.
 
 Every page is cut into blocks of text, each with its path of tags.  Regions named as navigation,
 adverts, comments and the like are left out.  If a page marks its article, that is its main text.
-Otherwise blocks that stand with the same text at the same path on many pages of a host are taken for
-the host's template, and the rest is the main text.  Texts that differ from page to page, such as
-dates and counters, are therefore only left out if their region is named or lies outside a marked article.
+Otherwise the host's template is deduced from its pages: tokens, which are paths and texts at paths, that occur
+equally often on each page form an equivalence class.  A class that stands on many pages, always in the same
+order and within one gap of the class that most pages have, is part of the template.  What fills the
+slots between the template's tokens is the main text.
 
-Blocks are compared by hashes that are counted in parts, so a host with a third of all pages is
+Tokens are compared by hashes that are combined in parts, so a host with a third of all pages is
 handled by many machines.
 """
 
 from __future__ import annotations
 
 import re
+from functools import lru_cache
+from hashlib import blake2b
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +37,36 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that an opening tag of the same group ends.
 ENDS = {"p": {"p"}, "li": {"li", "p"}, "tr": {"td", "th", "tr", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "option": {"option"}}
-# Names of regions that are not main text, as whole words of a class, id or role.
-ASIDE_NAMES = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|header|masthead|menu|nav\w*|newsletter|notice|popup|"
-    r"promo\w*|related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])")
+# Regions that are not main text, by the first or last part of a whole class name, id or role.
+ASIDE = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|header|masthead|menu|nav\w*|newsletter|notice|popup|"
+    r"promo\w*|related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget")
+ADVERT = re.compile(r"ads?|advert\w*|promo\w*|sponsor\w*")
+# Parts of class names that tell what a region has or lacks, not what it is: "no-sidebar", "comments-open".
+STATES = {"has", "no", "with", "without", "hide", "show", "is", "open", "closed", "enabled", "disabled"}
 
-BLOCKS = "array<struct<path: string, text: string, around: boolean, main: boolean>>"
+BLOCKS = "array<struct<path: long, text: string, around: boolean, main: boolean, inside: boolean>>"
+
+
+@lru_cache(maxsize=10_000)
+def is_named(names: str, pattern: re.Pattern) -> bool:
+    """Whether one of the space-separated ``names`` says that a region is of a kind."""
+    for name in names.lower().split():
+        parts = [x for x in re.split(r"[-_]+", name) if x]
+        if parts and not STATES & {parts[0], parts[-1]} and any(pattern.fullmatch(x) for x in (parts[0], parts[-1])):
+            return True
+    return False
+
+
+class _Open(NamedTuple):
+    """An open element: where it stands and what its surroundings say about its text."""
+
+    tag: str
+    path: int  # hash of the elements down to this one
+    around: bool  # within a region left out
+    main: bool  # within a marked article
+    inside: bool  # within a region that is left out and itself lies within the article
+    silent: bool
 
 
 class _Blocks(HTMLParser):
@@ -46,13 +74,14 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = []  # tag, name with class, around, main
-        self.blocks, self.held, self.place = [], [], ("", False, False)
+        self.open: list[_Open] = [_Open("", 0, False, False, False, False)]
+        self.blocks, self.held, self.place = [], [], self.open[0]
 
     def flush(self) -> None:
         text = " ".join("".join(self.held).split())
         if text:
-            self.blocks.append({"path": self.place[0], "text": text, "around": self.place[1], "main": self.place[2]})
+            place = self.place
+            self.blocks.append({"path": place.path, "text": text, "around": place.around, "main": place.main, "inside": place.inside})
         self.held = []
 
     def handle_starttag(self, tag, attrs):
@@ -60,40 +89,43 @@ class _Blocks(HTMLParser):
             self.held.append(" ")
         if tag not in INLINE:
             self.flush()
-            for end in range(len(self.open) - 1, -1, -1):
-                if self.open[end][0] in ENDS.get(tag, ()):
+            for end in range(len(self.open) - 1, 0, -1):
+                if self.open[end].tag in ENDS.get(tag, ()):
                     del self.open[end:]
-                elif self.open[end][0] not in INLINE:
+                elif self.open[end].tag not in INLINE:
                     break
         if tag in VOID:
             return
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        _, _, around, main = self.open[-1] if self.open else ("", "", False, False)
+        names, last = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")), self.open[-1]
+        if tag in INLINE:  # part of its block, but for an advert within the line
+            self.open.append(last._replace(tag=tag, silent=last.silent or is_named(names, ADVERT)))
+            return
         # The header of an article belongs to it; the header of a page does not.  The classes of the whole
-        # page tell its layout, such as "with-sidebar".
-        told = "" if tag in ("html", "body") else names.replace("header", "") if main else names
-        around |= tag in AROUND or bool(ASIDE_NAMES.search(told)) or tag == "header" and not main
-        main |= tag in ("article", "main") or "main" in names.split()
-        self.open.append((tag, f"{tag}.{names}" if names else tag, around, main))
+        # page tell its layout.
+        told = "" if tag in ("html", "body") else " ".join(n for n in names.split() if "header" not in n) if last.main else names
+        aside = tag in AROUND or is_named(told, ASIDE) or tag == "header" and not last.main
+        main = tag in ("article", "main") or "main" in names.split()
+        first = main and not last.main
+        # What surrounds a page's "main" element only arranges it.
+        around = last.around and not (first and tag == "main") or aside and not first
+        path = int.from_bytes(blake2b(f"{last.path}/{tag}.{names}".encode(errors="replace"), digest_size=8).digest(), "little", signed=True)
+        self.open.append(_Open(tag, path, around, main or last.main, last.inside or aside and last.main, last.silent or tag in SILENT))
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.flush()
-        for end in range(len(self.open) - 1, -1, -1):
-            if self.open[end][0] == tag:
+        for end in range(len(self.open) - 1, 0, -1):
+            if self.open[end].tag == tag:
                 del self.open[end:]
                 return
-            if tag in INLINE and self.open[end][0] not in INLINE:
+            if tag in INLINE and self.open[end].tag not in INLINE:
                 return
 
     def handle_data(self, data):
-        if any(x[0] in SILENT for x in self.open):
-            return
-        if not self.held:
-            block = [x for x in self.open if x[0] not in INLINE]
-            last = self.open[-1] if self.open else ("", "", False, False)
-            self.place = ("/".join(x[1] for x in block), last[2], last[3])
-        self.held.append(data)
+        if not self.open[-1].silent:
+            if not self.held:
+                self.place = self.open[-1]
+            self.held.append(data)
 
 
 def page_blocks(html: str) -> list[dict]:
@@ -102,36 +134,64 @@ def page_blocks(html: str) -> list[dict]:
     parser.feed(html)
     parser.close()
     parser.flush()
-    return parser.blocks
+    blocks = parser.blocks
+    # If articles in regions left out outweigh all other text, the name of the region around them misleads.
+    size = lambda some: sum(len(b["text"]) for b in some)
+    hidden = [b for b in blocks if b["main"] and b["around"] and not b["inside"]]
+    if hidden and size(hidden) > size(b for b in blocks if not b["around"]):
+        for b in hidden:
+            b["around"] = False
+    return blocks
 
 
 def _blocks(pages: pa.Array) -> pa.Array:
-    kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("around", pa.bool_()), ("main", pa.bool_())]))
+    kind = pa.list_(pa.struct([("path", pa.int64()), ("text", pa.string()), ("around", pa.bool_()), ("main", pa.bool_()), ("inside", pa.bool_())]))
     return pa.array([page_blocks(x.as_py()) if x.is_valid else [] for x in pages], kind)
 
 
 def templates(cut: DataFrame, support: float = 0.5, least_pages: int = 5) -> DataFrame:
     """Template tokens per host: host, token.
 
-    ``cut`` has host and the blocks of each page.  A token is a path with the text of its block, outside
-    of marked articles and of what is left out anyway.  It belongs to the template if it occurs on at
-    least ``support`` of the host's pages.  Pages with the same text count once, so that copies of an
-    article do not make it a template.  Hosts of under ``least_pages`` such pages have none.
+    ``cut`` has host and the blocks of each page.  Tokens are the paths of blocks and their texts at these
+    paths, outside of marked articles and of what is left out anyway.  Those with the same number of occurrences on every page
+    form a class.  It is valid if it has two tokens or more, stands on at least ``support`` of the host's pages,
+    and has the same order on each.  It belongs to the template if it also keeps within one gap of the host's
+    most frequent valid class.  Pages with the same text count once, so that copies of an
+    article do not make it a template.  Fewer than ``least_pages`` pages do not tell a template from chance.
     """
     texts = F.transform(F.filter("blocks", lambda b: ~b["around"]), lambda b: b["text"])
-    tokens = F.transform(F.filter("blocks", lambda b: ~b["around"] & ~b["main"]), lambda b: F.xxhash64(b["path"], b["text"]))
+    free = F.filter("blocks", lambda b: ~b["around"] & ~b["main"])
+    token = lambda value, i: F.struct(value.alias("token"), i.alias("at"))
+    tokens = F.flatten(F.transform(free, lambda b, i: F.array(token(F.xxhash64(b["path"]), i), token(F.xxhash64(b["path"], b["text"]), i))))
     pages = cut.select("host", F.xxhash64(texts).alias("page"), tokens.alias("tokens"))
-    held = pages.select("host", "page", F.explode("tokens").alias("token")).distinct()
-    counts = held.groupBy("host", "token").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= least_pages)
     sizes = pages.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("of"))
-    return counts.join(sizes, "host").where(F.col("pages") >= support * F.col("of")).select("host", "token")
+    one = pages.groupBy("host", "page").agg(F.min("tokens").alias("tokens"))
+    held = stored(one.select("host", "page", F.explode("tokens").alias("t")).groupBy("host", "page", "t.token").agg(
+        F.count(F.lit(1)).alias("n"), F.min("t.at").alias("at")), "page-tokens")
+    # Combining a hash of each page and count gives equal vectors equal values, in whatever order.
+    vectors = held.groupBy("host", "token").agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count(F.lit(1)).alias("pages"))
+    often = stored(vectors.where(F.col("pages") >= least_pages).join(sizes, "host").where(F.col("pages") >= support * F.col("of"))
+                   .select("host", "token", "vector", "pages"), "frequent-tokens")
+    found = held.join(often, ["host", "token"]).groupBy("host", "page", "vector", "pages").agg(
+        F.sort_array(F.collect_list(F.struct("at", "token"))).alias("places"))
+    order = F.xxhash64(F.transform("places", lambda p: p["token"]))
+    found = stored(found.select("host", "page", "vector", "pages", order.alias("order"), F.transform("places", lambda p: p["at"]).alias("at")), "class-places")
+    valid = found.groupBy("host", "vector", "pages").agg(F.min("order").alias("a"), F.max("order").alias("b"), F.min(F.size("at")).alias("size")).where("a = b and size > 1")
+    root = valid.groupBy("host").agg(F.max_by("vector", F.struct("pages", "size", "vector")).alias("root"))
+    own = root.select("host", F.col("root").alias("vector"))
+    gaps = found.join(own, ["host", "vector"]).select("host", "page", F.col("at").alias("root_at"))
+    before = lambda place: F.size(F.filter("root_at", lambda r: r < place))
+    nested = (found.join(valid.select("host", "vector"), ["host", "vector"]).join(gaps, ["host", "page"], "left").groupBy("host", "vector")
+              .agg(F.bool_and(F.col("root_at").isNull() | (before(F.get("at", F.lit(0))) == before(F.element_at("at", -1)))).alias("nested")))
+    template = nested.where("nested").select("host", "vector").unionByName(own).distinct()
+    return often.join(template, ["host", "vector"]).select("host", "token")
 
 
 def extract_text(pages: DataFrame, support: float = 0.5) -> DataFrame:
     """``pages`` with ``text``: the main text, its blocks joined by an empty line.
 
     Needs url and html.  If a page marks its article, all blocks within it count and no others; else
-    those outside of the host's template do.  Blocks of navigation, adverts, notices and comments never
+    those in the slots of the host's template do.  Blocks of navigation, adverts, notices and comments never
     count.  Null or empty html gives an empty text.  Repeated rows are extracted alike.  Columns of the name ``text`` are replaced; all others
     pass through.
     """
