@@ -190,8 +190,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: in
     their union, and grouped by reachability.  With the given bands a pair at 80 percent is missed
     about five times in a million, one at 85 percent never in practice.
 
-    Null or empty texts have no set and stay alone.  ``doc_id`` must not be null; rows that repeat
-    an id are one document of the group they fall in.  An empty table gives an empty result.
+    Null or empty texts have no set and stay alone.  ``doc_id`` must be unique and not null.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -226,7 +225,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: in
 def keep_one(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near-duplicates, the one with the least id, with all its columns.
 
-    Of rows that repeat an id one is kept.
+    Ids tell documents apart, so they must be unique: rows that repeat one are kept or dropped together.
     """
     dropped = near_duplicates(docs, size, percent).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
