@@ -135,24 +135,27 @@ def posteriors(docs: DataFrame, model: Classifier) -> DataFrame:
     return docs.withColumn("membership", F.arrow_udf(_scorer(sent), "struct<posterior: array<double>, n_words: long>")("text"))
 
 
-def rate(history: list[np.ndarray]) -> Column:
+def rate(history: list[np.ndarray], repeat: bool = True) -> Column:
     """A document's rate after the gradient steps so far, from its expected tokens per domain.
 
-    The rate starts at one; each step moves it against the gradient, but not below zero.  The steps are the
+    The rate starts at one; each step moves it against the gradient, but not below zero and, without
+    ``repeat``, not above one.  The steps are the
     same few numbers for all documents, so no rate has to be stored between them.
     """
     if not history:
         return F.lit(1.0)
     steps = F.array(*[F.array(*[F.lit(float(v)) for v in g]) for g in history])
     slope = lambda g: F.aggregate(F.zip_with(F.col("membership.posterior"), g, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
-    return F.aggregate(steps, F.lit(1.0), lambda r, g: F.greatest(F.lit(0.0), r - slope(g)))
+    return F.aggregate(steps, F.lit(1.0), lambda r, g: F.greatest(F.lit(0.0), r - slope(g) if repeat else F.least(F.lit(1.0), r - slope(g))))
 
 
-def solve_rates(scored: DataFrame, domains: list[str], targets: dict[str, float], steps: int = 60) -> tuple[Column, dict]:
+def solve_rates(scored: DataFrame, domains: list[str], targets: dict[str, float], repeat: bool = True,
+                steps: int = 60) -> tuple[Column, dict]:
     """Rates whose expected tokens per domain match the targets, with the totals wanted and reached.
 
     The domain with the largest target keeps its tokens and thereby sets the total; of equal ones, the one that gives
-    the smaller total.  The others are thinned out or, where they hold too little, repeated.  Residuals
+    the smaller total.  The others are thinned out or, where they hold too little, repeated; without ``repeat`` such a
+    domain keeps what it holds, so that targets are limits for domains that are not wanted.  Residuals
     are measured in the metric of the domains' own covariance, so a few steps suffice whatever the
     sizes of the domains.  Domains without a target get none; those without tokens cannot be had.
     """
@@ -168,14 +171,17 @@ def solve_rates(scored: DataFrame, domains: list[str], targets: dict[str, float]
         return F.lit(1.0), {"wanted": dict.fromkeys(domains, 0.0), "reached": dict(zip(domains, found[:d])), "steps": 0}
     main = min(np.flatnonzero(open_), key=lambda k: (-weights[k], found[k]))
     wanted = np.where(open_, weights / weights[main] * found[main], 0.0)
+    wanted = wanted if repeat else np.minimum(wanted, found[:d])
     history: list[np.ndarray] = []
-    while len(history) < steps and np.abs(found[:d] - wanted).sum() > 1e-3 * wanted.sum():
+    before, gap = np.inf, np.abs(found[:d] - wanted).sum()
+    while len(history) < steps and gap > 1e-3 * wanted.sum() and (repeat or gap < 0.9 * before):
         # With a document's share as its direction, weighted by its tokens, a step in the metric of the documents
         # still in use solves the problem but for those that it brings to zero.
         metric = np.linalg.pinv(found[d:].reshape(d, d) + np.eye(d) * 1e-9 * max(1.0, found[:d].sum()))
         history.append(metric @ (found[:d] - wanted))
-        found = ask(rate(history))
-    return rate(history), {"wanted": dict(zip(domains, wanted)), "reached": dict(zip(domains, found[:d])), "steps": len(history)}
+        found = ask(rate(history, repeat))
+        before, gap = gap, np.abs(found[:d] - wanted).sum()
+    return rate(history, repeat), {"wanted": dict(zip(domains, wanted)), "reached": dict(zip(domains, found[:d])), "steps": len(history)}
 
 
 @dataclass
@@ -196,7 +202,7 @@ class Mixture:
         return scored.withColumn("rate", self.rate).withColumn("copies", F.floor(F.col("rate") + draw))
 
 
-def fit_mixture(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> Mixture:
+def fit_mixture(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None, repeat: bool = True) -> Mixture:
     """Find the rates at which the tokens of each domain match ``targets``, their shares of the mixture.
 
     Only ids and memberships are stored, not texts.  Without documents of two domains among the
@@ -204,23 +210,23 @@ def fit_mixture(docs: DataFrame, labels: DataFrame, targets: dict[str, float] |
     """
     model = fit(docs, label_domains(labels))
     scored = stored(posteriors(docs.select("doc_id", "text"), model).select("doc_id", "membership"), "memberships")
-    chosen, totals = solve_rates(scored, model.domains, TARGETS if targets is None else targets) if len(model.domains) > 1 else (F.lit(1.0), {})
+    chosen, totals = solve_rates(scored, model.domains, TARGETS if targets is None else targets, repeat) if len(model.domains) > 1 else (F.lit(1.0), {})
     return Mixture(model, chosen, totals, scored)
 
 
-def assign_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
+def assign_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None, repeat: bool = True) -> DataFrame:
     """``docs`` with ``membership``, ``rate`` and ``copies`` (:class:`Mixture`).
 
     A null or empty text has no tokens; its rate only follows its probabilities.  Columns of the names added are
     replaced.
     """
-    mixture = fit_mixture(docs, labels, targets)
+    mixture = fit_mixture(docs, labels, targets, repeat)
     return mixture.rated(posteriors(docs, mixture.model))
 
 
-def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
+def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None, repeat: bool = True) -> DataFrame:
     """The mixture: each document as many times as its rate says, with the columns of ``docs``."""
-    drawn = assign_rates(docs, labels, targets).where("copies > 0")
+    drawn = assign_rates(docs, labels, targets, repeat).where("copies > 0")
     return drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
 
 

@@ -34,3 +34,11 @@ def test_a_corpus_without_what_is_wanted(spark):
     chosen, totals = mixing.solve_rates(table, ["a", "b"], {"b": 1.0})
     assert {r[0] for r in table.select(F.lit(1.0) * chosen).collect()} == {1.0} and totals["steps"] == 0
     assert mixing.solve_rates(table.limit(0), ["a", "b"], {"a": 1.0})[1]["steps"] == 0
+
+
+def test_without_repeats_scarce_domains_keep_what_they_hold(spark):
+    p = np.array([[0.999, 0.001, 0.0]] * 80 + [[0.02, 0.0, 0.98]] * 20)
+    table = scored(spark, p, [10] * 100)
+    chosen, totals = mixing.solve_rates(table, ["clean", "low", "toxic"], {"clean": 0.9, "low": 0.05, "toxic": 0.05}, repeat=False)
+    rates = np.array([r[0] for r in table.orderBy("doc_id").select(chosen.cast("double")).collect()])
+    assert rates[:80].min() > 0.99 and rates.max() <= 1 and rates[80:] == pytest.approx(0.05 / 0.9 * 800 / 196, abs=0.02)
