@@ -34,8 +34,11 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents drawn so that the expected tokens of each domain match the target weights."""
-    return mixing.mix(docs, read_table(spark, data_dir, "labels"))
+    """Documents drawn so that the tokens of low-quality and toxic ones keep to their target weights.
+
+    No document is repeated: the stages before leave few of some domains, and those are not wanted more.
+    """
+    return mixing.mix(docs, read_table(spark, data_dir, "labels"), repeat=False)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
