@@ -173,14 +173,17 @@ def solve_rates(scored: DataFrame, domains: list[str], targets: dict[str, float]
     wanted = np.where(open_, weights / weights[main] * found[main], 0.0)
     wanted = wanted if repeat else np.minimum(wanted, found[:d])
     history: list[np.ndarray] = []
-    before, gap = np.inf, np.abs(found[:d] - wanted).sum()
-    while len(history) < steps and gap > 1e-3 * wanted.sum() and (repeat or gap < 0.9 * before):
+    gap, size = np.abs(found[:d] - wanted).sum(), 1.0
+    while len(history) < steps and gap > 1e-3 * wanted.sum() and size > 0.01:
         # With a document's share as its direction, weighted by its tokens, a step in the metric of the documents
-        # still in use solves the problem but for those that it brings to zero.
+        # still in use solves the problem but for the bounds.  With an upper bound, a step that does not help is tried again, shorter.
         metric = np.linalg.pinv(found[d:].reshape(d, d) + np.eye(d) * 1e-9 * max(1.0, found[:d].sum()))
-        history.append(metric @ (found[:d] - wanted))
-        found = ask(rate(history, repeat))
-        before, gap = gap, np.abs(found[:d] - wanted).sum()
+        tried = [*history, size * (metric @ (found[:d] - wanted))]
+        then = ask(rate(tried, repeat))
+        if repeat or np.abs(then[:d] - wanted).sum() < 0.98 * gap:
+            history, found, gap, size = tried, then, np.abs(then[:d] - wanted).sum(), min(1.0, 2 * size)
+        else:
+            size /= 4
     return rate(history, repeat), {"wanted": dict(zip(domains, wanted)), "reached": dict(zip(domains, found[:d])), "steps": len(history)}
 
 
