@@ -94,8 +94,9 @@ class Aggregates(DailyAggregates):
             F.count_if(a < 20).alias("small_count"), F.sum(F.when(a < 20, a)).alias("_small_sum"))
         w = Window.partitionBy("ledger_id")
         self.categories = cat.withColumns({
-            "share": F.col("_sum").cast("double") * 100.0 / F.sum("_sum").over(w).cast("double"),
-            "cv": F.col("_std") / (F.col("_sum").cast("double") / F.col("_n")),
+            # Null where the sum is zero.
+            "share": F.try_divide(F.col("_sum").cast("double") * 100.0, F.sum("_sum").over(w).cast("double")),
+            "cv": F.try_divide("_std", F.col("_sum").cast("double") / F.col("_n")),
             "rank": F.row_number().over(w.orderBy(F.col("_sum").desc(), F.col("category").asc())),
         })
 
