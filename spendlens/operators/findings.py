@@ -167,7 +167,7 @@ def _daily_health(agg: DailyAggregates) -> list[DataFrame]:
     s = "financial_health"
     m = agg.monthly.groupBy("ledger_id").agg(
         F.count(F.lit(1)).alias("_months"),
-        (F.stddev_samp(F.col("total").cast("double")) / F.avg(F.col("total").cast("double"))).alias("_cv"))
+        F.try_divide(F.stddev_samp(F.col("total").cast("double")), F.avg(F.col("total").cast("double"))).alias("_cv"))
     m = m.where(F.col("_months") >= 2)
     mom = momentum_from_monthly(agg.monthly)
     return [

@@ -17,3 +17,10 @@ def found(df):
 def test_free_category_has_no_variation(spark):
     rows = found(findings.category_findings(prepare_ledger(spark.createDataFrame(PAID, LEDGER_SCHEMA))))
     assert rows == {(1, "top_category", "Travel"): 100.0, (1, "category_steady", "Travel"): 0.0}
+
+
+def test_free_ledger_has_its_findings(spark):
+    rows = found(findings.all_findings(prepare_ledger(spark.createDataFrame(PAID + FREE, LEDGER_SCHEMA))))
+    assert rows[2, "total", None] == 0.0 and rows[2, "top_category", "Food"] is None
+    assert {"typical_amount", "weekday_extremes"} <= {rule for ledger, rule, _ in rows if ledger == 2}
+    assert not {"months_steady", "months_erratic", "category_steady", "category_erratic"} & {rule for ledger, rule, _ in rows if ledger == 2}
