@@ -16,6 +16,7 @@ from ..operators.cleaning import CLEAN_COLUMNS, clean_records, has, with_roles
 from ..sources.uploads import parse_uploads, raw_cells, records
 from ..sources.tables import read_table
 from ..sources.workbooks import parse_workbooks
+from .csv_folders import read_ledger_folders, write_ledger_folders
 from .storage import append_missing, latest_run, new_run_folder, read_if_exists, source_table_path, upsert_latest
 
 UPLOAD_KEY = ("file_id", "row_no")
@@ -121,9 +122,7 @@ def export_ledger_csv(txn: DataFrame, target: str) -> DataFrame:
            .select("ledger_id", F.date_format("date", "yyyy-MM-dd HH:mm:ss").alias("date"),
                    F.col("amount").cast("string").alias("amount"), "description", "category", "account", "type"))
     run = new_run_folder(target)
-    (out.write.mode("errorifexists").partitionBy("ledger_id")
-     .option("header", True).option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(run))
+    write_ledger_folders(out, run)
     return read_exported(txn.sparkSession, run)
 
 
@@ -134,10 +133,7 @@ def latest_export(spark: SparkSession, target: str) -> DataFrame | None:
 
 
 def read_exported(spark: SparkSession, target: str) -> DataFrame:
-    df = (spark.read.schema(EXPORT_SCHEMA.add("ledger_id", T.LongType())).option("header", True).option("multiLine", True)
-          .option("quote", '"').option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-          .option("ignoreTrailingWhiteSpace", False).csv(target))
-    return df.select("ledger_id", "date", "amount", "description", "category", "account", "type")
+    return read_ledger_folders(spark, target, EXPORT_SCHEMA).select("ledger_id", *EXPORT_SCHEMA.names)
 
 
 EXPORT_LEDGER_CSV_SQL = """
