@@ -16,12 +16,10 @@ from pyspark.sql import types as T
 from ..operators import summaries
 from ..operators.filters import category_predicate, in_days, search_predicate
 from ..sources.tables import ledger, prepare_ledger, read_table
+from .csv_folders import CSV, read_ledger_folders, write_ledger_folders
 from .ledger_tables import EXPORT_SCHEMA
 from .storage import latest_run, new_run_folder, source_table_path
 
-# RFC 4180: quotes are doubled, text is kept as it is, null is an empty field.
-CSV = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
 
 # ---------------------------------------------------------------- filtered view
 def export_filtered_csv(txn: DataFrame, target: str, start: str, end: str, categories: Sequence[str] | None, low: float, high: float,
@@ -41,7 +39,7 @@ def export_filtered_csv(txn: DataFrame, target: str, start: str, end: str, categ
         "ledger_id", F.date_format("date", "yyyy-MM-dd HH:mm:ss").alias("date"), F.col("amount").cast("string").alias("amount"),
         "description", F.col("_stored").alias("category"), "account", "type")
     run = new_run_folder(target)
-    out.write.mode("errorifexists").partitionBy("ledger_id").options(**CSV).csv(run)
+    write_ledger_folders(out, run)
     return read_in_order(txn.sparkSession, run)
 
 
@@ -50,11 +48,10 @@ def read_in_order(spark: SparkSession, run: str) -> DataFrame:
 
     Rows are numbered within their file, which one task wrote; the rows of the files before it are added.
     """
-    schema = T.StructType([*EXPORT_SCHEMA.fields, T.StructField("ledger_id", T.LongType())])
     name = F.col("_metadata.file_name")
     # Files are named after the task that wrote them and, within a task, counted.
     number = F.regexp_extract(name, r"part-(\d+)", 1).cast("long") * 1_000_000 + F.coalesce(F.regexp_extract(name, r"\.c(\d+)", 1).try_cast("long"), F.lit(0))
-    rows = spark.read.schema(schema).option("multiLine", True).options(**CSV).csv(run).withColumns({"_file": number, "_at": F.monotonically_increasing_id()})
+    rows = read_ledger_folders(spark, run, EXPORT_SCHEMA).withColumns({"_file": number, "_at": F.monotonically_increasing_id()})
     files = rows.groupBy("ledger_id", "_file").agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy("ledger_id").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     before = files.select("ledger_id", "_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))

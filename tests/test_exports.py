@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from spendlens.plans import exports
+from spendlens.plans import exports, ledger_tables
 from spendlens.sources.tables import prepare_ledger
 from tests.test_backtest_and_merchants import made_up
 
@@ -58,3 +58,11 @@ def test_report_cells_equal_the_reports(spark, tmp_path):
         assert {tuple(r)[:4]: tuple(r)[4:] for r in found} == expected and len(found) == len(expected)
     cells = [cell for path in glob.glob(str(tmp_path / "monthly_summary_report/run=*/*.csv")) for row in csv.reader(open(path)) for cell in row]
     assert "22222222.11" in cells and "ledger_id" in cells
+
+
+def test_exports_of_both_kinds_keep_their_columns(spark, tmp_path):
+    stored = made_up(spark, ROWS).drop("month").withColumn("category", F.nullif("category", F.lit("Other")))
+    for _ in range(2):
+        assert ledger_tables.export_ledger_csv(stored, str(tmp_path / "all")).count() == len(ROWS)
+        assert exports.export_filtered_csv(stored, str(tmp_path / "view"), **ALL).columns == ["ledger_id", "position", *ledger_tables.EXPORT_SCHEMA.names]
+    assert ledger_tables.EXPORT_SCHEMA.names == ["date", "amount", "description", "category", "account", "type"]
