@@ -86,13 +86,17 @@ def _add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _watch(key: tuple, sums: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The months of a ledger's categories that changed and are over budget: since when, whether that is news, and their sum.
+    """All months of a ledger's categories with their sums; ``is_over`` marks those that changed and are over budget.
+
+    For these the rows tell the budget, since when it is exceeded and whether that is news.  The others are returned
+    as well because a Python process keeps the states of its ledgers in memory until enough rows have been returned:
+    with alerts alone, ledgers that keep to their budgets would pile up there.
 
     The state holds, as JSON, the sum of each category's month and the instant at which it exceeded its budget.
     """
     known = {(c, m): [spent, crossed] for c, m, spent, crossed in json.loads(state.get[0])} if state.exists else {}
-    new, changed = pd.concat(sums), {}
-    for at, category, month, cents, limit in sorted(zip(*(new[c].tolist() for c in ("loaded_at", "category", "month", "cents", "limit_cents")))):
+    columns, changed = ["loaded_at", "category", "month", "cents", "limit_cents"], {}
+    for at, category, month, cents, limit in sorted(row for new in sums for row in zip(*(new[c].tolist() for c in columns))):
         month_sum = known.setdefault((category, month), [0, None])
         month_sum[0] += cents
         crosses = month_sum[1] is None and month_sum[0] > limit
@@ -100,9 +104,10 @@ def _watch(key: tuple, sums: Iterator[pd.DataFrame], state: GroupState) -> Itera
             month_sum[1] = at
         changed[category, month] = limit, crosses or (category, month) in changed and changed[category, month][1]
     state.update((json.dumps([[c, m, *v] for (c, m), v in known.items()]),))
-    rows = [(key[0], c, m, limit, known[c, m][1], known[c, m][0], news) for (c, m), (limit, news) in changed.items() if known[c, m][1] is not None]
-    if rows:
-        yield pd.DataFrame(rows, columns=["ledger_id", "category", "month", "limit_cents", "crossed", "spent_cents", "is_new"])
+    rows = [(key[0], c, m, *changed.get((c, m), (0, False)), crossed or 0, spent, crossed is not None and (c, m) in changed)
+            for (c, m), (spent, crossed) in known.items()]
+    names = ["ledger_id", "category", "month", "limit_cents", "is_new", "crossed", "spent_cents", "is_over"]
+    yield pd.DataFrame(dict(zip(names, zip(*rows))))
 
 
 def start_budget_alerts(spark: SparkSession, landing: str, root: str, budgets: DataFrame, files_per_batch: int | None = None) -> None:
@@ -126,12 +131,12 @@ def start_budget_alerts(spark: SparkSession, landing: str, root: str, budgets: D
                      & (F.col("s.month") >= F.col("d.from_month")) & (F.col("s.month") < F.col("d.to_month")), "left")
                .select("s.*", (F.coalesce("o.budget", "d.budget") * 100).cast("long").alias("limit_cents")).where("limit_cents is not null"))
     watched = limited.groupBy("ledger_id").applyInPandasWithState(
-        _watch, "ledger_id long, category string, month string, limit_cents long, crossed long, spent_cents long, is_new boolean",
+        _watch, "ledger_id long, category string, month string, limit_cents long, is_new boolean, crossed long, spent_cents long, is_over boolean",
         "months string", "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         money_of = lambda c: (F.col(c).cast("decimal(20,0)") / 100).cast("decimal(18,2)")
-        changed = spark.read.parquet(write_batch_once(batch.select(
+        changed = spark.read.parquet(write_batch_once(batch.where("is_over").select(
             "ledger_id", "category", "month", money_of("limit_cents").alias("budget"),
             F.timestamp_micros("crossed").cast("timestamp_ntz").alias("crossed_at"), money_of("spent_cents").alias("spent"), "is_new",
         ), os.path.join(root, "spending"), batch_id))

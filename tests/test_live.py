@@ -4,8 +4,10 @@ import os
 from collections import defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from spendlens.operators.findings import all_findings
@@ -86,3 +88,16 @@ def test_each_budget_alert_once_at_the_right_instant(spark, arrivals, tmp_path,
                 expected[ledger, category, month] = (float(budget), expected[ledger, category, month], float(spent))
     found = live.budget_alerts_table(spark, root).collect()
     assert len(found) == len(expected) > 10 and {tuple(r)[:3]: tuple(r)[3:] for r in found} == expected
+
+
+def test_ledgers_within_budget_do_not_pile_up_in_memory():
+    """States leave a Python process with the rows returned, so there must be as many rows as months in the state."""
+    state = SimpleNamespace(exists=False)
+    state.update = lambda value: vars(state).update(exists=True, get=value)
+    sums = lambda *rows: iter([pd.DataFrame(rows, columns=["category", "month", "loaded_at", "cents", "limit_cents"])])
+    first = pd.concat(live._watch((1,), sums(("Food", "2024-01", 5, 700, 1000), ("Pets", "2024-01", 5, 300, 300)), state))
+    assert len(first) == 2 and not first["is_over"].any()
+    second = pd.concat(live._watch((1,), sums(("Food", "2024-01", 9, 301, 1000)), state))
+    assert len(second) == 2 and second.loc[second["is_over"], ["category", "crossed", "spent_cents", "is_new"]].values.tolist() == [["Food", 9, 1001, True]]
+    third = pd.concat(live._watch((1,), sums(("Pets", "2024-01", 12, 0, 300)), state))
+    assert len(third) == 2 and not third["is_over"].any()
